@@ -8,6 +8,7 @@ set), so that every executor sees them and they survive the loss of an executor.
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,9 +22,15 @@ def shared_dir(spark: SparkSession) -> str:
         value = spark.conf.get(key, None)
         if value:
             return value
-    ckpt = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    ckpt = sc.getCheckpointDir()
     if ckpt:
         return os.path.dirname(ckpt.rstrip("/"))
+    if sc.master.startswith("local"):
+        # A single-machine session has no cluster folder: give it a scratch folder once.
+        scratch = tempfile.mkdtemp(prefix="cordon-local-")
+        sc.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+        return scratch
     raise RuntimeError(
         "No shared folder: set spark.checkpoint.dir (or cordon.output.dir) to a folder "
         "that all executors can reach."
