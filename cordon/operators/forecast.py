@@ -65,9 +65,10 @@ def forecast_features_of(daily: DataFrame, holidays: DataFrame, t_origin: dt.dat
 
 
 def _vectors(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    filled = df.withColumn("_log_control_in", F.coalesce(F.col("log_control"), F.lit(MISSING_LOG_CONTROL)))
+    if "log_control" in features:
+        df = df.withColumn("_log_control_in", F.coalesce(F.col("log_control"), F.lit(MISSING_LOG_CONTROL)))
     cols = ["_log_control_in" if f == "log_control" else f for f in features]
-    return VectorAssembler(inputCols=cols, outputCol="_features").transform(filled)
+    return VectorAssembler(inputCols=cols, outputCol="_features").transform(df)
 
 
 def fit_boosted(train: DataFrame, params: BoostParams = FORECAST_PARAMS, features: Sequence[str] = FEATURES,
@@ -107,6 +108,12 @@ def predict_trips(model: GBTRegressionModel, rows: DataFrame, features: Sequence
     return scored.withColumn("pred", F.exp("_pred")).drop("_features", "_pred", "_log_control_in")
 
 
+def predict_log(model: GBTRegressionModel, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``pred`` = the model output (on the label's log scale) for every row."""
+    scored = model.setFeaturesCol("_features").setPredictionCol("pred").transform(_vectors(rows, features))
+    return scored.drop("_features", "_log_control_in")
+
+
 def ratio_forecast(rows: DataFrame, train_end: dt.date) -> DataFrame:
     """A transparent baseline: ``pred = control_trips * r`` with r per (grp, weekday) from training days.
 
