@@ -207,3 +207,21 @@ SELECT company, trip_group, CAST(SUM(trips) AS BIGINT) AS trips, SUM(sum_cbd_fee
 FROM summary WHERE month = '{DEFAULT_MONTH}'
 GROUP BY 1, 2
 """)
+
+
+def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the streaming summary up to date with every raw file present, then return it.
+
+    Progress lives in a checkpoint under the study's shared folder, so a rerun
+    processes only files that arrived since, and a restart after a stop neither
+    loses nor double-counts rows.
+    """
+    from cordon.streaming.summary_stream import SummaryStream
+
+    s = Study(spark, data_dir)
+    stream = SummaryStream(spark, data_dir, s.output("stream_summary"), s.zones, s.limits)
+    stream.run(until_caught_up=True)
+    return stream.current()
+
+
+STREAM_HOURLY_SUMMARY_SQL = SUMMARY_SQL
