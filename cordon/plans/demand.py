@@ -153,9 +153,12 @@ class DemandStudy:
         self.split = holdout_split_of(demand_sample_of(self.features)).cache()
         self.min_base_trips = min_base_trips
 
+    @property
+    def model_path(self) -> str:
+        return self.s.output("models", f"demand_timing_min{self.min_base_trips}")
+
     def model(self):
-        path = self.s.output("models", f"demand_timing_min{self.min_base_trips}")
-        return demand_model_of(self.split, path)
+        return demand_model_of(self.split, self.model_path)
 
 
 def demand_model(spark: SparkSession, data_dir: str, min_base_trips: int = clusters.MIN_BASE_TRIPS) -> DataFrame:
