@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cordon.config import GROUP_CODES
 from cordon.functions.holidays import flag_holidays, holiday_season
 from cordon.operators.reshape import recode
-from cordon.sources.storage import ensure_checkpoint_dir
+from cordon.sources.storage import ensure_checkpoint_dir, path_exists
 
 FEATURES = ("grp_code", "dow", "month", "doy", "week", "is_holiday", "near_holiday", "holiday_season", "t", "log_control")
 T_ORIGIN = dt.date(2023, 1, 1)
@@ -94,12 +94,11 @@ def fit_boosted(train: DataFrame, params: BoostParams = FORECAST_PARAMS, feature
 def fit_or_load(train: DataFrame, path: str, params: BoostParams = FORECAST_PARAMS, features: Sequence[str] = FEATURES,
                 label: str = "y") -> GBTRegressionModel:
     """The model saved at ``path``, or a new fit saved there."""
-    try:
+    if path_exists(train.sparkSession, f"{path}/metadata"):
         return GBTRegressionModel.load(path)
-    except Exception:
-        model = fit_boosted(train, params, features, label)
-        model.write().overwrite().save(path)
-        return model
+    model = fit_boosted(train, params, features, label)
+    model.write().overwrite().save(path)
+    return model
 
 
 def predict_trips(model: GBTRegressionModel, rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -88,13 +88,17 @@ def build_summary_month(spark: SparkSession, data_dir: str, month: str = DEFAULT
 BUILD_SUMMARY_MONTH_SQL = f"SELECT * FROM ({SUMMARY_SQL}) WHERE month = '{DEFAULT_MONTH}'"
 
 
-def resume_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finish an interrupted build: rebuild unfinished units whole, keep finished ones."""
-    s = Study(spark, data_dir)
+def resume_summary(s: Study) -> DataFrame:
+    """Finish an interrupted build of a study's store: rebuild unfinished units whole, keep finished ones."""
     s.build()
     return s.store.read()
 
 
+def resume_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finish an interrupted build: rebuild unfinished units whole, keep finished ones."""
+    return resume_summary(Study(spark, data_dir))
+
+
 RESUME_HOURLY_SUMMARY_SQL = SUMMARY_SQL
 
 

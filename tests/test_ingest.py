@@ -146,3 +146,23 @@ def test_summary_reaggregates_to_trips(spark, sf001):
     assert total == valid
     report = ingest.trip_validity_report(spark, sf001).agg(F.sum("valid_rows")).collect()[0][0]
     assert report == valid
+
+
+def test_resume_rebuilds_half_written_unit(spark, sf0001, scratch_dir):
+    import os
+
+    from cordon.plans.context import Study
+
+    s = Study(spark, sf0001, store_path=os.path.join(scratch_dir, "store"))
+    months = sorted(r.file_month for r in s.raw_for_hire().select("file_month").distinct().collect())
+    s.build(months=months[:5])
+    committed = {(r.source, r.month) for r in s.store.committed_units().collect()}
+    # rows of an unfinished unit, written but never logged (counts made wrong on purpose)
+    cut = months[5]
+    part = summarize(s.raw_for_hire(cut), None).withColumn("trips", F.col("trips") * 3)
+    part.select(*schemas.SUMMARY_COLUMNS).write.mode("append").partitionBy("source", "month").parquet(s.store.data_path)
+    assert ("fhvhv", cut) not in committed
+    written = s.build()
+    assert ("fhvhv", cut) in written and not committed & set(written)
+    assert_same(s.store.read(), run_sql(sf0001, ingest.SUMMARY_SQL), atol=1e-6)
+    assert s.build() == []
