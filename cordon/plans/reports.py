@@ -175,3 +175,36 @@ HOURLY_DEMAND_PROFILE_SQL = with_summary(f"""
 )
 SELECT hour, area, day_type, trips, 100.0 * trips / SUM(trips) OVER (PARTITION BY area, day_type) AS share_of_day_pct FROM h
 """)
+
+
+def tolled_share_by_group_of(summary: DataFrame, start: dt.date = config.POLICY_DATE) -> DataFrame:
+    """Per month, company and trip group from the toll's start: trips, tolled trips, their share and toll per trip.
+
+    A check that the toll lands where it should: near all inside and entering trips,
+    few outside ones.
+    """
+    rows = summary.filter(F.col("trip_date") >= F.lit(start))
+    agg = rows.groupBy(F.trunc("trip_date", "MM").alias("month"), "company", "trip_group").agg(
+        F.sum("trips").alias("trips"), F.sum("tolled_trips").alias("tolled_trips"), F.sum("sum_cbd_fee").alias("toll_revenue"),
+    )
+    return agg.select(
+        "month", "company", "trip_group", "trips", "tolled_trips",
+        (F.lit(100.0) * F.try_divide(F.col("tolled_trips"), F.col("trips"))).alias("tolled_pct"),
+        F.try_divide(F.col("toll_revenue"), F.col("trips")).alias("toll_per_trip"),
+    )
+
+
+def tolled_share_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Study(spark, data_dir)
+    out = tolled_share_by_group_of(s.summary())
+    write_csv(out, s.output("tolled_share_by_group.csv"), order_by=["month", "company", "trip_group"])
+    return out
+
+
+TOLLED_SHARE_BY_GROUP_SQL = with_summary("""
+SELECT CAST(date_trunc('month', trip_date) AS DATE) AS month, company, trip_group,
+       CAST(SUM(trips) AS BIGINT) AS trips, CAST(SUM(tolled_trips) AS BIGINT) AS tolled_trips,
+       100.0 * SUM(tolled_trips) / SUM(trips) AS tolled_pct, SUM(sum_cbd_fee) / SUM(trips) AS toll_per_trip
+FROM summary WHERE trip_date >= DATE '2025-01-05'
+GROUP BY 1, 2, 3
+""")

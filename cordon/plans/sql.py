@@ -1,4 +1,4 @@
-"""Reference SQL shared by the study's SQL checks.
+"""SQL shared by the study's checks.
 
 Each query module states what it returns as plain SQL over the raw tables
 (``fhvhv_trips``, ``yellow_trips``, ``taxi_zones``, ``zone_shapes`` as views); the

@@ -68,8 +68,11 @@ class SummaryStore:
         units = sorted(set(units))
         if not units:
             return
+        # One task per unit: a unit's summary is bounded by its calendar and the zone
+        # map (days x hours x companies x zones x groups), so each unit becomes one file.
         (
             summary.select(*schemas.SUMMARY_COLUMNS)
+            .repartition("source", "month")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("source", "month")

@@ -1,4 +1,4 @@
-"""Forecast features, the ratio baseline against SQL, and the boosted-tree forecast's contract."""
+"""Forecast features, the ratio baseline against SQL, and how the boosted-tree forecast's outputs agree."""
 
 from __future__ import annotations
 

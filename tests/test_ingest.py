@@ -1,4 +1,4 @@
-"""Ingest jobs against their reference SQL, plus hand-made edge rows."""
+"""Ingest jobs against SQL statements of the same result, plus hand-made edge rows."""
 
 from __future__ import annotations
 

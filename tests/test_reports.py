@@ -1,4 +1,4 @@
-"""Reports, extracts, zone exploration and trend indices against their reference SQL."""
+"""Reports, extracts, zone exploration and trend indices against SQL of the same result."""
 
 from __future__ import annotations
 
@@ -15,6 +15,8 @@ CASES = [
     ("monthly_toll_revenue", reports.monthly_toll_revenue, reports.MONTHLY_TOLL_REVENUE_SQL, ["month", "company"]),
     ("weekly_trips_by_group", reports.weekly_trips_by_group, reports.WEEKLY_TRIPS_BY_GROUP_SQL, ["week", "trip_group"]),
     ("hourly_demand_profile", reports.hourly_demand_profile, reports.HOURLY_DEMAND_PROFILE_SQL, ["hour", "area", "day_type"]),
+    ("tolled_share_by_group", reports.tolled_share_by_group, reports.TOLLED_SHARE_BY_GROUP_SQL,
+     ["month", "company", "trip_group"]),
     ("uptown_control_zones", explore.uptown_control_zones, explore.UPTOWN_CONTROL_ZONES_SQL, ["LocationID"]),
     ("zone_toll_share", explore.zone_toll_share, explore.ZONE_TOLL_SHARE_SQL, ["zone_id"]),
     ("infer_zone_roles", explore.infer_zone_roles, explore.INFER_ZONE_ROLES_SQL, ["zone_id"]),
