@@ -54,3 +54,9 @@ def spark():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="cordon-case-")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """Small tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root, "odd")
