@@ -225,6 +225,7 @@ def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Study(spark, data_dir)
     stream = SummaryStream(spark, data_dir, s.output("stream_summary"), s.zones, s.limits)
     stream.run(until_caught_up=True)
+    stream.compact()
     return stream.current()
 
 

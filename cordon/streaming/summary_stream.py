@@ -7,7 +7,8 @@ batch (after a failure between the write and the checkpoint commit) overwrites
 its own ledger entry, so no row is counted twice, and the checkpoint in the shared
 folder means a restart resumes after the last committed batch without losing any.
 Because every summary measure is a count or a sum, the current summary is the
-ledger re-aggregated by key; rows dated outside their file's month are dropped as
+ledger re-aggregated by key, and ``compact`` folds committed batches into a
+snapshot so that reads stay short as batches accumulate; rows dated outside their file's month are dropped as
 in the batch build, never moved to the month of their pickup.
 """
 
@@ -46,6 +47,7 @@ class SummaryStream:
         self.files_per_batch = files_per_batch
         self.checkpoint = os.path.join(state_dir, "checkpoint")
         self.ledger = os.path.join(state_dir, "ledger")
+        self.snapshots = os.path.join(state_dir, "snapshots")
 
     def _stream(self, name: str, schema) -> DataFrame:
         reader = self.spark.readStream.schema(schema)
@@ -77,11 +79,44 @@ class SummaryStream:
             query.awaitTermination(timeout_s)
         return query
 
+    def _snapshot(self) -> tuple[DataFrame | None, int]:
+        """The newest compacted snapshot and the last batch id it covers (-1 when none)."""
+        try:
+            snaps = self.spark.read.parquet(self.snapshots)
+        except Exception:
+            return None, -1
+        upto = snaps.agg(F.max("upto")).first()[0]
+        return snaps.filter(F.col("upto") == upto).drop("upto"), int(upto)
+
     def current(self) -> DataFrame:
-        """The summary so far: the ledger's partial summaries re-aggregated by key."""
+        """The summary so far: the newest snapshot plus later partial summaries, re-aggregated by key."""
+        snap, upto = self._snapshot()
         try:
-            ledger = self.spark.read.parquet(self.ledger)
+            ledger = self.spark.read.parquet(self.ledger).filter(F.col("batch_id") > upto).drop("batch_id")
         except Exception:
+            ledger = None
+        parts = [p.select(*schemas.SUMMARY_COLUMNS) for p in (snap, ledger) if p is not None]
+        if not parts:
             return self.spark.createDataFrame([], schemas.SUMMARY)
-        out = ledger.groupBy(*PARTITION_KEY).agg(*[F.sum(m).alias(m) for m in MEASURES])
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        out = rows.groupBy(*PARTITION_KEY).agg(*[F.sum(m).alias(m) for m in MEASURES])
         return out.select(*[F.col(f.name).cast(f.dataType) for f in schemas.SUMMARY.fields])
+
+    def compact(self) -> int:
+        """Fold every committed partial summary into a new snapshot; return the last batch id it covers.
+
+        Call it after ``run`` has returned: every batch in the ledger is committed
+        then. Snapshots are written beside the ledger, never in place of it, so a
+        reader sees either the old or the new snapshot plus the batches after it.
+        """
+        try:
+            upto = self.spark.read.parquet(self.ledger).agg(F.max("batch_id")).first()[0]
+        except Exception:
+            return -1
+        _, done = self._snapshot()
+        if upto is None or upto <= done:
+            return done
+        merged = self.current().withColumn("upto", F.lit(int(upto)))
+        (merged.repartition("source", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("upto").parquet(self.snapshots))
+        return int(upto)

@@ -37,6 +37,9 @@ def test_stream_restarts_without_loss_or_double_count(spark, sf0001, scratch_dir
     state = os.path.join(scratch_dir, "state")
     first = SummaryStream(spark, data, state, files_per_batch=7)
     first.run()
+    assert first.compact() >= 1
+    before = first.current()
+    assert_same(before, run_sql(sf0001, ingest.STREAM_HOURLY_SUMMARY_SQL), atol=1e-6)
     # a second run over the same files finds nothing new
     again = SummaryStream(spark, data, state, files_per_batch=7)
     again.run()
