@@ -36,10 +36,15 @@ def unpivot_long(df: DataFrame, ids: Sequence[str], cols: Sequence[str], var: st
 
 
 def with_total(df: DataFrame, by: str, cols: Sequence[str], total_label: str = "TOTAL") -> DataFrame:
-    """Group sums plus one grand-total row labelled ``total_label`` (a rollup)."""
-    out = df.rollup(by).agg(*[F.sum(c).alias(c) for c in cols], F.grouping(by).alias("_g"))
-    label = F.when(F.col("_g") == 1, F.lit(total_label)).otherwise(F.col(by))
-    return out.select(label.alias(by), *cols)
+    """Group sums plus one grand-total row labelled ``total_label``.
+
+    The total row is a global aggregate, so it is present (with NULL sums) even when
+    there are no rows at all.
+    """
+    sums = [F.sum(c).alias(c) for c in cols]
+    groups = df.groupBy(by).agg(*sums)
+    total = df.agg(*sums).select(F.lit(total_label).alias(by), *cols)
+    return groups.select(by, *cols).unionByName(total)
 
 
 def crosstab(df: DataFrame, row: str, col: str, values: Sequence, names: Sequence[str] | None = None) -> DataFrame:
