@@ -235,3 +235,32 @@ SELECT CAST(year(trip_date) AS INTEGER) AS year, grp, SUM(trips) / 1e6 AS actual
 FROM scored WHERE trip_date >= DATE '{POLICY_DATE}'
 GROUP BY 1, 2
 """
+
+
+_HOLIDAYS_SQL = """
+SELECT CASE isodow(d) WHEN 6 THEN d - 1 WHEN 7 THEN d + 1 ELSE d END AS holiday
+FROM (SELECT make_date(y, m, dd) AS d FROM range(2023, 2027) t(y),
+      (VALUES (1, 1), (6, 19), (7, 4), (11, 11), (12, 25)) f(m, dd))
+UNION ALL
+SELECT CAST(first + INTERVAL (((7 + wd - isodow(first)) % 7) + 7 * (n - 1)) DAY AS DATE)
+FROM (SELECT make_date(y, m, 1) AS first, wd, n FROM range(2023, 2027) t(y),
+      (VALUES (1, 1, 3), (2, 1, 3), (9, 1, 1), (10, 1, 2), (11, 4, 4)) f(m, wd, n))
+UNION ALL
+SELECT CAST(last_day(make_date(y, 5, 1)) - INTERVAL ((isodow(last_day(make_date(y, 5, 1))) - 1) % 7) DAY AS DATE)
+FROM range(2023, 2027) t(y)
+"""
+
+FORECAST_FEATURES_SQL = f"""{_DAILY_SQL},
+h AS ({_HOLIDAYS_SQL})
+SELECT trip_date, grp, CAST(trips AS BIGINT) AS trips, CAST(control_trips AS BIGINT) AS control_trips,
+       CASE grp WHEN 'inside' THEN 0 WHEN 'entering' THEN 1 ELSE 2 END AS grp_code,
+       CAST(isodow(trip_date) - 1 AS INTEGER) AS dow, CAST(month(trip_date) AS INTEGER) AS month,
+       CAST(dayofyear(trip_date) AS INTEGER) AS doy, CAST(weekofyear(trip_date) AS INTEGER) AS week,
+       CASE WHEN trip_date IN (SELECT holiday FROM h) THEN 1 ELSE 0 END AS is_holiday,
+       CASE WHEN EXISTS (SELECT 1 FROM h WHERE abs(date_diff('day', h.holiday, trip_date)) <= 2) THEN 1 ELSE 0 END AS near_holiday,
+       CASE WHEN (month(trip_date) = 12 AND day(trip_date) >= 20) OR (month(trip_date) = 1 AND day(trip_date) <= 3)
+            THEN 1 ELSE 0 END AS holiday_season,
+       CAST(date_diff('day', DATE '2023-01-01', trip_date) AS INTEGER) AS t,
+       ln(control_trips) AS log_control, ln(trips) AS y
+FROM daily
+"""

@@ -56,3 +56,14 @@ def test_forecast_outputs_agree(spark, sf001):
     weekly = forecast.weekly_actual_vs_forecast(spark, sf001).toPandas()
     fc = weekly[weekly.series == "Forecast without toll"]
     assert fc.week_ending.min() >= dt.date(2025, 1, 5)
+
+
+def test_features_match_sql(spark, sf001):
+    assert_same(forecast.forecast_features(spark, sf001), run_sql(sf001, forecast.FORECAST_FEATURES_SQL),
+                key=["trip_date", "grp"], rtol=1e-12, atol=1e-12)
+
+
+def test_calendar_matches_rule_sql(spark, sf001):
+    got = {r.holiday for r in holiday_calendar(spark, 2023, 2026).collect()}
+    want = set(run_sql(sf001, forecast._HOLIDAYS_SQL).holiday.dt.date)
+    assert got == want
