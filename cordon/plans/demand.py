@@ -22,6 +22,7 @@ from cordon.operators.reshape import recode, with_total
 from cordon.operators.zones import airport_flag, toll_zone_flag
 from cordon.plans import clusters
 from cordon.plans.context import Study
+from cordon.plans.sql import SUMMARY_SQL
 from cordon.sources.sinks import write_csv
 
 PANEL_START, PANEL_END = dt.date(2025, 2, 1), dt.date(2025, 12, 31)
@@ -306,3 +307,20 @@ def opportunity_clip(spark: SparkSession, data_dir: str, min_base_trips: int = c
 def opportunity_totals(spark: SparkSession, data_dir: str, min_base_trips: int = clusters.MIN_BASE_TRIPS) -> DataFrame:
     return opportunity_totals_of(opportunity_filter_of(_econ(Study(spark, data_dir), min_base_trips)))
 
+
+def zone_hour_panel_sql(min_base_trips: int = clusters.MIN_BASE_TRIPS) -> str:
+    """The zone-hour panel in SQL over the raw tables."""
+    changes = clusters.zone_kpi_changes_sql(min_base_trips)
+    return f"""
+WITH c AS ({changes}),
+summary AS ({SUMMARY_SQL}),
+b AS (SELECT pu_zone AS LocationID, SUM(sum_miles) / SUM(trips) AS avg_trip_miles FROM summary
+      WHERE company = 'Uber' AND trip_date BETWEEN DATE '2024-02-01' AND DATE '2024-12-31' GROUP BY 1)
+SELECT p.pu_zone AS LocationID, p.trip_date, p.hour, CAST(SUM(p.trips) AS BIGINT) AS trips, c.area, b.avg_trip_miles
+FROM summary p JOIN c ON c.LocationID = p.pu_zone JOIN b ON b.LocationID = p.pu_zone
+WHERE p.company = 'Uber' AND p.trip_date BETWEEN DATE '2025-02-01' AND DATE '2025-12-31'
+GROUP BY 1, 2, 3, 5, 6 HAVING SUM(p.trips) > 0
+"""
+
+
+ZONE_HOUR_PANEL_SQL = zone_hour_panel_sql()

@@ -65,3 +65,10 @@ def test_wait_cost_arithmetic(spark, sf001, labelled):
     assert len(clip) == econ.count()
     falling = clip[clip.wait_change_min <= 0]
     assert (falling.opportunity_usd_mid.fillna(0) == 0).all()
+
+
+def test_zone_hour_panel_matches_sql(spark, sf001):
+    from tests.oracle import assert_same, run_sql
+
+    got = demand.zone_hour_panel(spark, sf001, MIN_TRIPS)
+    assert_same(got, run_sql(sf001, demand.zone_hour_panel_sql(MIN_TRIPS)), key=list(demand.KEYS), rtol=1e-12, atol=1e-12)
