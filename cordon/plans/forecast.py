@@ -237,7 +237,7 @@ GROUP BY 1, 2
 """
 
 
-_HOLIDAYS_SQL = """
+HOLIDAYS_SQL = """
 SELECT CASE isodow(d) WHEN 6 THEN d - 1 WHEN 7 THEN d + 1 ELSE d END AS holiday
 FROM (SELECT make_date(y, m, dd) AS d FROM range(2023, 2027) t(y),
       (VALUES (1, 1), (6, 19), (7, 4), (11, 11), (12, 25)) f(m, dd))
@@ -251,7 +251,7 @@ FROM range(2023, 2027) t(y)
 """
 
 FORECAST_FEATURES_SQL = f"""{_DAILY_SQL},
-h AS ({_HOLIDAYS_SQL})
+h AS ({HOLIDAYS_SQL})
 SELECT trip_date, grp, CAST(trips AS BIGINT) AS trips, CAST(control_trips AS BIGINT) AS control_trips,
        CASE grp WHEN 'inside' THEN 0 WHEN 'entering' THEN 1 ELSE 2 END AS grp_code,
        CAST(isodow(trip_date) - 1 AS INTEGER) AS dow, CAST(month(trip_date) AS INTEGER) AS month,

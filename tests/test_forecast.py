@@ -65,5 +65,5 @@ def test_features_match_sql(spark, sf001):
 
 def test_calendar_matches_rule_sql(spark, sf001):
     got = {r.holiday for r in holiday_calendar(spark, 2023, 2026).collect()}
-    want = set(run_sql(sf001, forecast._HOLIDAYS_SQL).holiday.dt.date)
+    want = set(run_sql(sf001, forecast.HOLIDAYS_SQL).holiday.dt.date)
     assert got == want
