@@ -47,10 +47,10 @@ def profiles(texts: pa.Array) -> np.ndarray:
 def separate(x: np.ndarray, y: np.ndarray, penalty: float = 0.1) -> np.ndarray:
     """Weights and bias of the linear support vector machine with squared hinge loss; y is 1 or -1."""
     x = np.hstack([x, np.ones((len(x), 1), x.dtype)]).astype(np.float64)
-    weights, active = np.zeros(x.shape[1]), np.ones(len(x), bool)
+    products, active, weights = x @ x.T, np.ones(len(x), bool), np.zeros(x.shape[1])
     for _ in range(20):
-        a, b = x[active], y[active]
-        weights = np.linalg.solve(a.T @ a + penalty * np.eye(x.shape[1]), a.T @ b)
+        own = products[np.ix_(active, active)] + penalty * np.eye(int(active.sum()))
+        weights = x[active].T @ np.linalg.solve(own, y[active])
         violated = y * (x @ weights) < 1
         if (violated == active).all():
             break

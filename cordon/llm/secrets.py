@@ -14,7 +14,7 @@ import re
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -143,9 +143,8 @@ def learn_formats(docs: DataFrame, text: str = "text", sample: int = SAMPLE) ->
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in (0, 1)], ["kind", "value"])
 
     labelled = docs.select(F.col(text)).mapInArrow(label, "kind string, value string").distinct()
-    labelled = labelled.withColumn("order", F.xxhash64("value"))
-    parts = [labelled.filter(F.col("kind") == kind).orderBy("order", "value").limit(sample) for kind in KINDS]
-    rows = parts[0].unionByName(parts[1]).unionByName(parts[2]).collect()
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
+    rows = labelled.withColumn("place", place).filter(F.col("place") <= sample).collect()
     examples = {kind: [r["value"] for r in rows if r["kind"] == kind] for kind in KINDS}
     return {kind: FormatGrammar(values) for kind, values in examples.items() if values}
 
