@@ -1,11 +1,9 @@
-"""Zone clustering: robust standardisation, k-means restarts and silhouettes.
-
-The points are zones (one row per pickup zone, at most a few hundred, bounded by
-the city's zone map and not by the trip volume). Quantiles, means and deviations
-are Spark aggregates. The k-means restarts are independent, so Spark runs them in
-parallel, one pandas task per (k, restart) over that bounded point set (size
-checked first); the silhouette needs every pairwise distance of one labelling, so
-it is computed in the same task.
+"""Clustering of points: robust standardisation, k-means with restarts, silhouettes.
+
+k-means seeds every restart on a bounded sample and refines them all together: each pass
+over the points adds up the new centres of all restarts of all k, and only the centres are on
+the driver. Silhouettes compare blocks of points with one another, a pair of blocks in a task,
+and add up the distances there. Both take any number of points.
 """
 
 from __future__ import annotations
@@ -16,10 +14,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Largest point set clustered or scored in one task (the zone map has 265 ids).
-MAX_POINTS = 20_000
+from cordon.sources.storage import cut_lineage
+
+# Most points that the seeding looks at, and points of a block of distances.
+SEEDS = 2_000
+BLOCK = 1_000
 
 
 def _with_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
@@ -85,51 +85,72 @@ def _lloyd(x: np.ndarray, k: int, seed: int, max_iter: int = 500) -> tuple[np.nd
     return labels, cost
 
 
-_RUN_SCHEMA = T.StructType(
-    [T.StructField("k", T.IntegerType()), T.StructField("run", T.IntegerType()), T.StructField("key", T.LongType()),
-     T.StructField("cluster", T.IntegerType()), T.StructField("cost", T.DoubleType()),
-     T.StructField("silhouette", T.DoubleType())]
-)
+def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre and its squared distance."""
+    distances = np.stack([((x - c) ** 2).sum(axis=1) for c in centres], axis=1)
+    labels = distances.argmin(axis=1)
+    return labels, distances[np.arange(len(x)), labels]
+
+
+def _refine(points: DataFrame, runs: list[np.ndarray], max_steps: int = 500) -> list[float]:
+    """Move the centres of all runs to the means of their points until none moves; returns each run's cost."""
+    d = runs[0].shape[1]
+
+    def moments(batches):
+        for batch in batches:
+            x = np.stack(batch["_x"].to_numpy())
+            for run, centres in enumerate(runs):
+                labels, cost = _nearest(x, centres)
+                sums = np.zeros((len(centres), d + 2))
+                np.add.at(sums, labels, np.column_stack([x, np.ones(len(x)), cost]))
+                row, column = np.indices(sums.shape)
+                yield pd.DataFrame({"run": run, "cluster": row.ravel(), "part": column.ravel(), "value": sums.ravel()})
+
+    costs = [0.0] * len(runs)
+    for _ in range(max_steps):
+        # As many rows as there are coordinates of centres.
+        table = points.select("_x").mapInPandas(moments, "run int, cluster int, part int, value double")
+        sums = [np.zeros((len(c), d + 2)) for c in runs]
+        for r in table.groupBy("run", "cluster", "part").agg(F.sum("value").alias("value")).collect():
+            sums[r["run"]][r["cluster"], r["part"]] = r["value"]
+        moved = False
+        for run, total in enumerate(sums):
+            filled = total[:, d] > 0
+            centres = np.where(filled[:, None], total[:, :d] / np.maximum(total[:, d:-1], 1), runs[run])
+            moved |= not np.allclose(centres, runs[run], rtol=0, atol=1e-12)
+            runs[run], costs[run] = centres, float(total[:, -1].sum())
+        if not moved:
+            break
+    return costs
 
 
-def kmeans_runs(points: DataFrame, key: str, features: Sequence[str], ks: Sequence[int], restarts: int = 20,
-                seed: int = 42) -> DataFrame:
-    """Every (k, restart) k-means run over the points, in parallel, one task per run.
+def kmeans(points: DataFrame, key: str, features: Sequence[str], ks: Sequence[int], restarts: int = 20, seed: int = 42) -> DataFrame:
+    """The best of ``restarts`` partitions for each k: ``k, key, cluster`` with a row for each point.
 
-    The point set is replicated once per run (bounded: it is checked against
-    ``MAX_POINTS``); each run reports its labels, its cost and the mean silhouette
-    of its labelling. Runs with k not below the point count are left out.
+    With no more points than k every distinct point is a cluster of its own; without
+    points there are no rows.
     """
-    n = points.count()
-    if n > MAX_POINTS:
-        raise ValueError(f"{n} points; k-means runs hold one point set per task (limit {MAX_POINTS})")
-    specs = [(k, r) for k in ks if k < n for r in range(restarts)]
-    if not specs:
-        return points.sparkSession.createDataFrame([], _RUN_SCHEMA)
-    feats = list(features)
-    spec = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.lit(r).alias("run")) for k, r in specs]))
-    fanned = points.select(F.col(key).cast("long").alias("key"), *feats, spec.alias("_s")).select(
-        "_s.k", "_s.run", "key", *feats
-    )
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("key")
-        x = pdf[feats].to_numpy(dtype=float)
-        k, run = int(pdf["k"].iloc[0]), int(pdf["run"].iloc[0])
-        labels, cost = _lloyd(x, k, seed * 1000 + k * 100 + run)
-        return pd.DataFrame(
-            {"k": k, "run": run, "key": pdf["key"].to_numpy(), "cluster": labels.astype("int32"), "cost": cost,
-             "silhouette": _silhouette_of(x, labels)}
-        )
-
-    return fanned.repartition(len(specs), "k", "run").groupBy("k", "run").applyInPandas(fit, _RUN_SCHEMA)
-
-
-def best_runs(runs: DataFrame) -> DataFrame:
-    """The lowest-cost run of each k (ties by the lower restart number)."""
-    per_run = runs.groupBy("k", "run").agg(F.first("cost").alias("cost"), F.first("silhouette").alias("silhouette"))
-    ranked = per_run.withColumn("_r", F.row_number().over(Window.partitionBy("k").orderBy("cost", "run")))
-    return ranked.filter(F.col("_r") == 1).drop("_r")
+    rows = points.select(F.col(key).cast("long").alias("key"), F.array(*[F.col(f).cast("double") for f in features]).alias("_x")).cache()
+    sample = rows.orderBy(F.xxhash64("key"), "key").limit(SEEDS).toPandas().sort_values("key")
+    schema = "k int, key long, cluster int"
+    if sample.empty:
+        return points.sparkSession.createDataFrame([], schema)
+    x = np.stack(sample["_x"].to_numpy())
+    specs = [(k, run) for k in ks for run in range(restarts)]
+    runs = []
+    for k, run in specs:
+        labels, _ = _lloyd(x, min(k, len(np.unique(x, axis=0))), seed * 1000 + k * 100 + run)
+        runs.append(np.array([x[labels == j].mean(axis=0) for j in np.unique(labels)]))
+    costs = _refine(rows, runs)
+    best = {k: min((cost, run, i) for i, ((of, run), cost) in enumerate(zip(specs, costs, strict=True)) if of == k)[2] for k in ks}
+
+    def label(batches):
+        for batch in batches:
+            x = np.stack(batch["_x"].to_numpy())
+            for k, i in best.items():
+                yield pd.DataFrame({"k": k, "key": batch["key"], "cluster": _nearest(x, runs[i])[0]})
+
+    return rows.mapInPandas(label, schema)
 
 
 def renumber_by(labelled: DataFrame, label: str, weight: str, key: str) -> DataFrame:
@@ -139,48 +160,43 @@ def renumber_by(labelled: DataFrame, label: str, weight: str, key: str) -> DataF
     return labelled.join(F.broadcast(order), label).drop(label).withColumnRenamed("_new", label)
 
 
-def _silhouette_of(x: np.ndarray, labels: np.ndarray) -> float:
-    """Mean silhouette with plain Euclidean distance; a singleton cluster scores 0."""
-    d = np.sqrt(np.maximum(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1), 0.0))
-    uniq = np.unique(labels)
-    member = labels[None, :] == uniq[:, None]
-    sums = d @ member.T.astype(float)
-    sizes = member.sum(axis=1).astype(float)
-    own = np.searchsorted(uniq, labels)
-    n_own = sizes[own]
-    a = np.where(n_own > 1, sums[np.arange(len(x)), own] / np.maximum(n_own - 1, 1), 0.0)
-    other = sums / sizes[None, :]
-    other[np.arange(len(x)), own] = np.inf
-    b = other.min(axis=1) if len(uniq) > 1 else np.zeros(len(x))
-    denom = np.maximum(a, b)
-    s = np.where((n_own > 1) & (denom > 0), (b - a) / np.where(denom > 0, denom, 1.0), 0.0)
-    return float(s.mean()) if len(s) else float("nan")
-
-
-_SIL_SCHEMA = T.StructType(
-    [T.StructField("run", T.StringType()), T.StructField("k", T.IntegerType()), T.StructField("zones", T.LongType()),
-     T.StructField("silhouette", T.DoubleType())]
-)
-
-
 def silhouettes(labelled: DataFrame, features: Sequence[str], label: str = "cluster", run: str | None = None) -> DataFrame:
     """Mean silhouette of each labelling (one per ``run`` value): ``run, k, zones, silhouette``.
 
-    Each labelling's points go to one task, which holds their distance matrix; the
-    point count is checked against ``MAX_POINTS`` before anything is grouped.
+    Distances are Euclidean and a singleton cluster scores 0. Without a ``run`` column there
+    is always one row, with a NULL silhouette if there are no points.
     """
-    n = labelled.groupBy(run).count().agg(F.max("count")).first()[0] if run else labelled.count()
-    if n is not None and n > MAX_POINTS:
-        raise ValueError(f"{n} points in one labelling; the silhouette holds all pairs in memory (limit {MAX_POINTS})")
-    feats = list(features)
-    rcol = F.col(run).cast("string") if run else F.lit("")
-    data = labelled.select(rcol.alias("run"), F.col(label).cast("int").alias("_label"), *feats)
-
-    def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf[feats].to_numpy(dtype=float)
-        lab = pdf["_label"].to_numpy()
-        return pd.DataFrame(
-            {"run": [pdf["run"].iloc[0]], "k": [int(len(np.unique(lab)))], "zones": [len(pdf)], "silhouette": [_silhouette_of(x, lab)]}
-        )
-
-    return data.groupBy("run").applyInPandas(score, _SIL_SCHEMA)
+    run_of = F.col(run).cast("string") if run else F.lit("")
+    x = F.array(*[F.col(f).cast("double") for f in features])
+    data = cut_lineage(labelled.select(run_of.alias("run"), F.col(label).cast("int").alias("label"), x.alias("x")).withColumn("id", F.monotonically_increasing_id()))
+    blocks = -(-data.count() // BLOCK) or 1
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    data = data.withColumn("own", F.pmod(F.hash("id"), F.lit(blocks)))
+    schema = "run string, id long, label int, cluster int, total double, n long"
+
+    def distances(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        if a.empty or b.empty:
+            return pd.DataFrame({c.split()[0]: [] for c in schema.split(", ")})
+        x, y = np.stack(a["x"].to_numpy()), np.stack(b["x"].to_numpy())
+        far = np.sqrt(sum((x[:, i, None] - y[None, :, i]) ** 2 for i in range(x.shape[1])))
+        parts = []
+        for cluster, own in b.groupby("label").indices.items():
+            parts.append(a[["run", "id", "label"]].assign(cluster=cluster, total=far[:, own].sum(axis=1), n=len(own)))
+        return pd.concat(parts)
+
+    left = data.withColumn("other", every).groupBy("run", "own", "other")
+    right = data.withColumnRenamed("own", "other").withColumn("own", every).groupBy("run", "own", "other")
+    sums = left.cogroup(right).applyInPandas(distances, schema).groupBy("run", "id", "label", "cluster").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+    same = F.col("cluster") == F.col("label")
+    within, nearest = F.col("within") / (F.col("n") - 1), F.col("nearest")
+    scored = sums.groupBy("run", "id", "label").agg(
+        F.max(F.when(same, F.col("total"))).alias("within"),
+        F.max(F.when(same, F.col("n"))).alias("n"),
+        F.min(F.when(~same, F.col("total") / F.col("n"))).alias("nearest"),
+    )
+    score = F.when((F.col("n") > 1) & nearest.isNotNull() & (F.greatest(within, nearest) > 0), (nearest - within) / F.greatest(within, nearest))
+    scored = scored.withColumn("score", F.coalesce(score, F.lit(0.0)))
+    means = [F.countDistinct("label").cast("int").alias("k"), F.count("*").alias("zones"), F.avg("score").alias("silhouette")]
+    if run:
+        return scored.groupBy("run").agg(*means)
+    return scored.agg(*means).select(F.lit("").alias("run"), "k", "zones", "silhouette")

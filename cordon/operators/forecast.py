@@ -10,6 +10,7 @@ fitted once per study.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -93,8 +94,15 @@ def fit_boosted(train: DataFrame, params: BoostParams = FORECAST_PARAMS, feature
 
 def fit_or_load(train: DataFrame, path: str, params: BoostParams = FORECAST_PARAMS, features: Sequence[str] = FEATURES,
                 label: str = "y") -> GBTRegressionModel:
-    """The model saved at ``path``, or a new fit saved there."""
-    if path_exists(train.sparkSession, f"{path}/metadata"):
+    """The model saved for these settings and training rows below ``path``, or a new fit saved there.
+
+    The folder's name holds a digest of the settings and of the rows, whatever their
+    order, and a save counts only if each of its parts was finished.
+    """
+    rows = train.agg(F.count("*"), F.sum(F.xxhash64(*features, label).cast("decimal(38,0)"))).first()
+    settings = repr((params, tuple(features), label, tuple(rows)))
+    path = f"{path}/{hashlib.sha1(settings.encode()).hexdigest()[:16]}"
+    if all(path_exists(train.sparkSession, f"{path}/{part}/_SUCCESS") for part in ("metadata", "treesMetadata", "data")):
         return GBTRegressionModel.load(path)
     model = fit_boosted(train, params, features, label)
     model.write().overwrite().save(path)

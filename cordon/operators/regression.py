@@ -124,22 +124,23 @@ def _assemble(rows, p: int) -> tuple[dict[str, np.ndarray], dict[str, dict[tuple
     return mats, special
 
 
-def identified(xtx: np.ndarray, tol: float = 1e-9) -> list[int]:
-    """Indices of regressors that add rank, in order (a pivot-free Gram-Schmidt on X'X)."""
-    kept: list[int] = []
-    for k in range(xtx.shape[0]):
-        d = xtx[k, k]
-        if d <= 0:
-            continue
-        if kept:
-            a = xtx[np.ix_(kept, kept)]
-            c = xtx[kept, k]
-            resid = d - c @ np.linalg.solve(a, c)
-        else:
-            resid = d
-        if resid > tol * max(d, 1.0):
-            kept.append(k)
-    return kept
+def solve_moments(xtx: np.ndarray, tol: float = 1e-9) -> tuple[np.ndarray, list[int], int]:
+    """Pseudo-inverse of X'X, the terms it identifies, and its rank.
+
+    A term is identified if no direction that leaves the fit unchanged moves its
+    coefficient, so of several collinear terms none is.
+    """
+    scale = np.sqrt(np.diag(xtx))
+    used = np.flatnonzero(scale > 0)
+    inverse = np.zeros_like(xtx)
+    if not len(used):
+        return inverse, [], 0
+    outer = np.outer(scale[used], scale[used])
+    values, vectors = np.linalg.eigh(xtx[np.ix_(used, used)] / outer)
+    full = values > tol * max(values[-1], 1.0)
+    moved = (vectors[:, ~full] ** 2).sum(axis=1)
+    inverse[np.ix_(used, used)] = (vectors[:, full] / values[full]) @ vectors[:, full].T / outer
+    return inverse, used[moved < 1e-8].tolist(), int(full.sum())
 
 
 def fe_ols(
@@ -154,7 +155,7 @@ def fe_ols(
     """Fit ``y ~ xs + C(absorb)`` with errors clustered by ``cluster``, per ``model``.
 
     Rows with a NULL ``y`` are left out before demeaning. Returns one ``Fit`` per
-    model value (key ``""`` without a model column).
+    model value (key ``""`` without a model column, also if there are no rows).
     """
     spark: SparkSession = panel.sparkSession
     p = len(xs)
@@ -179,14 +180,8 @@ def fe_ols(
         for r in gram:
             if r["i"] >= 0 and r["j"] == p and r["i"] < p:
                 xty.setdefault(r["model"], np.zeros(p))[r["i"]] = r["v"]
-        betas: dict[str, np.ndarray] = {}
-        kept_by: dict[str, list[int]] = {}
-        for m, xtx in mats.items():
-            kept = identified(xtx)
-            b = np.zeros(p)
-            if kept:
-                b[kept] = np.linalg.solve(xtx[np.ix_(kept, kept)], xty.get(m, np.zeros(p))[kept])
-            betas[m], kept_by[m] = b, kept
+        solved = {m: solve_moments(xtx) for m, xtx in mats.items()}
+        betas = {m: inverse @ xty.get(m, np.zeros(p)) for m, (inverse, _, _) in solved.items()}
         beta_rows = [(m, [float(v) for v in b]) for m, b in betas.items()]
         beta_df = spark.createDataFrame(beta_rows, "model string, _b array<double>")
         n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -201,24 +196,23 @@ def fe_ols(
         demeaned.unpersist()
 
     fits: dict[str, Fit] = {}
-    for m, xtx in mats.items():
-        kept = kept_by[m]
+    for m, (inverse, kept, rank) in solved.items():
         n = int(special[m][_ROWS])
         n_abs = int(special[m][_ABSORBED])
         g = int(meat_special.get(m, {}).get(_CLUSTERS, 0))
-        k = len(kept) + n_abs
+        k = rank + n_abs
         coef = np.full(p, np.nan)
         se = np.full(p, np.nan)
         if kept and g > 1 and n > k:
-            inv = np.linalg.inv(xtx[np.ix_(kept, kept)])
-            meat = meats[m][np.ix_(kept, kept)]
             c = g / (g - 1) * (n - 1) / (n - k)
-            v = c * inv @ meat @ inv
+            v = c * inverse @ meats[m] @ inverse
             coef[kept] = betas[m][kept]
-            se[kept] = np.sqrt(np.clip(np.diag(v), 0, None))
+            se[kept] = np.sqrt(np.clip(np.diag(v)[kept], 0, None))
         elif kept:
             coef[kept] = betas[m][kept]
         fits[m] = Fit(list(xs), coef, se, n, k, g)
+    if model is None and not fits:  # an empty panel identifies nothing
+        fits[""] = Fit(list(xs), np.full(p, np.nan), np.full(p, np.nan), 0, 0, 0)
     return fits
 
 

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from cordon.config import DEFAULT_ZONES, ZoneSets
 
-# Upper bound on rows of a zone dimension that may be broadcast.
-MAX_ZONE_ROWS = 100_000
 
 
 def control_zones(lookup: DataFrame, borough: str = "Manhattan", zones: ZoneSets = DEFAULT_ZONES) -> DataFrame:

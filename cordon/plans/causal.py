@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cordon.config import POLICY_DATE, TREATED_GROUPS, ZoneSets
-from cordon.operators.causal import design, did_fits, effect_table, month_range, month_terms, weekday_terms
+from cordon.operators.causal import design, did_fits, effect_table, month_terms, weekday_terms
 from cordon.operators.kpis import kpi_columns, measure_sums, summary_between
 from cordon.operators.regression import effect_row, fe_ols
 from cordon.operators.zones import flag_zones
@@ -181,9 +181,11 @@ EVENT_SCHEMA = T.StructType([
 
 def event_study_of(summary: DataFrame, start: dt.date = EVENT_START, end: dt.date = EVENT_END,
                    reference: dt.date = EVENT_REFERENCE) -> DataFrame:
-    """Monthly effect pooled over the treated groups, relative to the reference month."""
+    """Monthly effect of each month in the panel, pooled over the treated groups, relative to the reference month."""
     panel = broad_panel(summary, start, end)
-    months = [m for m in month_range(start, end) if m != reference]
+    # At most one row for each month of the study period.
+    found = panel.select(F.trunc("trip_date", "month").alias("month")).distinct().collect()
+    months = sorted(r["month"] for r in found if r["month"] != reference)
     nuisance = weekday_terms()
     effects = month_terms(months, reference, CONTROL)
     fit = fe_ols(design(panel, {**nuisance, **effects}), "y", [*nuisance, *effects], "trip_date", "week")[""]

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from cordon import config
 from cordon.config import ZONE_WINDOWS, BeforeAfter, ZoneSets
-from cordon.operators.clustering import best_runs, clip_standardize, kmeans_runs, renumber_by, silhouettes
+from cordon.operators.clustering import clip_standardize, kmeans, renumber_by, silhouettes
 from cordon.operators.kpis import label_periods, pct_change, summary_between
 from cordon.operators.reshape import crosstab, join_ranked_names, recode, top_k_per_group
 from cordon.operators.zones import area_of
@@ -110,16 +110,23 @@ CHOICE_SCHEMA = T.StructType(
 )
 
 
+def _partitions(points: DataFrame, ks, restarts: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The best partition for each k (k, LocationID, cluster), and each k's silhouette with the chosen one."""
+    labelled = kmeans(points, "LocationID", FEATURES, list(ks), restarts, seed).withColumnRenamed("key", "LocationID").cache()
+    scores = silhouettes(labelled.join(points, "LocationID"), FEATURES, run="k").select(F.col("run").cast("int").alias("k"), "silhouette")
+    every = points.sparkSession.createDataFrame([(k,) for k in ks], "k int")
+    # One row per k: the ranking runs over a handful of rows.
+    top = F.row_number().over(Window.orderBy(F.col("silhouette").desc_nulls_last(), F.col("k")))
+    chosen = (top == 1) & F.col("silhouette").isNotNull()
+    return labelled, every.join(scores, "k", "left").withColumn("chosen", chosen).select("k", "silhouette", "chosen")
+
+
 def choose_cluster_count_of(points: DataFrame, ks=K_RANGE, restarts: int = RESTARTS, seed: int = SEED) -> DataFrame:
     """Mean silhouette of the best k-means partition for each k; the best k is chosen.
 
-    k values with no more points than clusters are skipped; all runs of all k
-    execute as one parallel job.
+    There is a row for every k; without any point the silhouettes are NULL and none is chosen.
     """
-    best = best_runs(kmeans_runs(points, "LocationID", FEATURES, list(ks), restarts, seed))
-    # One row per k: the ranking runs over a handful of rows.
-    top = F.row_number().over(Window.orderBy(F.col("silhouette").desc(), F.col("k")))
-    return best.withColumn("chosen", top == 1).select(F.col("k").cast("int"), "silhouette", "chosen")
+    return _partitions(points, ks, restarts, seed)[1]
 
 
 def choose_cluster_count(spark: SparkSession, data_dir: str, min_base_trips: int = MIN_BASE_TRIPS) -> DataFrame:
@@ -133,16 +140,13 @@ def zone_clusters_of(changes: DataFrame, k: int | None = None, restarts: int = R
     by descending 2024 trips of the cluster, ties by smallest zone id.
     """
     points = zone_cluster_features_of(changes)
-    ks = list(K_RANGE) if k is None else [k]
-    runs = kmeans_runs(points, "LocationID", FEATURES, ks, restarts, seed).cache()
-    best = best_runs(runs)
     if k is None:
-        best = best.withColumn("_r", F.row_number().over(Window.orderBy(F.col("silhouette").desc(), F.col("k"))))
-        best = best.filter(F.col("_r") == 1).drop("_r")
-    # At most one run is kept: a bounded broadcast.
-    labels = runs.join(F.broadcast(best.select("k", "run")), ["k", "run"], "left_semi").select(
-        F.col("key").cast("int").alias("LocationID"), "cluster"
-    )
+        labelled, choice = _partitions(points, K_RANGE, restarts, seed)
+        best = choice.filter("chosen").first()
+        labels = labelled.filter(F.col("k") == (best["k"] if best else 0))
+    else:
+        labels = kmeans(points, "LocationID", FEATURES, [k], restarts, seed).withColumnRenamed("key", "LocationID")
+    labels = labels.select(F.col("LocationID").cast("int"), "cluster")
     labelled = changes.join(labels, "LocationID")
     return renumber_by(labelled, "cluster", "trips_2024", "LocationID").select(*changes.columns, "cluster")
 

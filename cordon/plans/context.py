@@ -9,7 +9,9 @@ data folder) read the stored table, pruned to the months they need.
 
 from __future__ import annotations
 
+import dataclasses
 import hashlib
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +21,8 @@ from cordon.sources import storage, tables
 from cordon.sources.summary_store import SummaryStore, build_incremental
 
 
-def _data_tag(data_dir: str) -> str:
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+def _tag(*parts: object) -> str:
+    return hashlib.sha1(json.dumps(parts, sort_keys=True).encode()).hexdigest()[:12]
 
 
 class Study:
@@ -38,7 +40,10 @@ class Study:
         self.data_dir = data_dir
         self.zones = zones
         self.limits = limits
-        self.store_path = store_path or storage.output_path(spark, "summary", _data_tag(data_dir))
+        # Other data, zone lists or limits give other results, so each combination has folders of its own.
+        place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+        self.tag = _tag(place, dataclasses.asdict(zones), dataclasses.asdict(limits))
+        self.store_path = store_path or storage.output_path(spark, "summary", self.tag)
         self._summary: DataFrame | None = None
 
     # raw inputs -------------------------------------------------------------
@@ -60,10 +65,20 @@ class Study:
         return SummaryStore(self.spark, self.store_path)
 
     def build(self, months: list[str] | None = None, force: bool = False) -> list[tuple[str, str]]:
-        """Summarise missing (or, with ``force``, the given) months into the store."""
+        """Summarise missing (or, with ``force``, the given) months into the store.
+
+        Raw files are read only if their listing differs from that of every complete build.
+        """
+        whole = months is None and not force
+        paths = [tables.table_path(self.data_dir, name) for name in (tables.FOR_HIRE, tables.TAXI)]
+        inputs = _tag([storage.listing(self.spark, path) for path in paths])
+        if whole and self.store.covers(inputs):
+            return []
         written = build_incremental(
             self.store, self.raw_for_hire(), self.raw_taxi(), months, force, self.zones, self.limits
         )
+        if whole:
+            self.store.mark_covered(inputs)
         if written:
             self._summary = None
         return written
@@ -77,4 +92,4 @@ class Study:
 
     def output(self, *parts: str) -> str:
         """A result location for this study under the shared folder."""
-        return storage.output_path(self.spark, "results", _data_tag(self.data_dir), *parts)
+        return storage.output_path(self.spark, "results", self.tag, *parts)

@@ -12,6 +12,7 @@ from cordon.operators.zones import control_zones, join_dimension
 from cordon.plans.context import Study
 from cordon.plans.ingest import DEFAULT_MONTH, raw_file_totals
 from cordon.plans.sql import UPTOWN_CONTROL_ZONES_SQL
+from cordon.sources import tables
 
 log = logging.getLogger("cordon")
 
@@ -86,7 +87,8 @@ def explore_raw_month(spark: SparkSession, data_dir: str, month: str = DEFAULT_M
     """
     s = Study(spark, data_dir)
     raw = s.raw_for_hire(month)
-    log.info("for-hire raw schema: %s", ", ".join(f"{n} {t}" for n, t in raw.dtypes))
+    stored = spark.read.parquet(tables.table_path(data_dir, tables.FOR_HIRE))
+    log.info("for-hire raw schema: %s", ", ".join(f"{n} {t}" for n, t in stored.dtypes))
     totals = raw_file_totals(spark, data_dir).filter((F.col("source") == "fhvhv") & (F.col("file_month") == month))
     for row in totals.collect():
         log.info("for-hire %s totals: %s", month, row.asDict())

@@ -76,12 +76,8 @@ def _models(s: Study, feats: DataFrame, *train_ends: dt.date):
 
 
 def _scored(s: Study, feats: DataFrame, train_end: dt.date) -> DataFrame:
-    """Predictions of the model with this cut-off; a study's cut-offs are fitted together."""
-    cutoffs = [FORECAST_TRAIN_END, PLACEBO_TRAIN_END]
-    if train_end not in cutoffs:
-        return predict_trips(_model(s, feats, train_end), feats)
-    models = dict(zip(cutoffs, _models(s, feats, *cutoffs)))
-    return predict_trips(models[train_end], feats)
+    """Predictions of the model with this cut-off."""
+    return predict_trips(_model(s, feats, train_end), feats)
 
 
 def counterfactual_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,8 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
     if sc.master.startswith("local"):
         # A single-machine session has no cluster folder: give it a scratch folder once.
         scratch = tempfile.mkdtemp(prefix="cordon-local-")
-        sc.setCheckpointDir(os.path.join(scratch, "checkpoints"))
-        return scratch
+        sc.setCheckpointDir(scratch)
+        return os.path.dirname(sc.getCheckpointDir().rstrip("/"))
     raise RuntimeError(
         "No shared folder: set spark.checkpoint.dir (or cordon.output.dir) to a folder "
         "that all executors can reach."
@@ -63,3 +63,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system it lives."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
+
+
+def listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and change time of each file at or below ``path``, in order; none if it doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files, found = root.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(root, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return sorted(found)

@@ -2,20 +2,21 @@
 
 Layout under the store folder::
 
-    data/source=<s>/month=<YYYY-MM>/part-*.parquet   summary rows
-    _units/part-*.parquet                             commit log: (source, month, committed_at)
-
-A (source, month) unit counts as finished only once it appears in the commit log,
-which is appended after the data write has committed. A unit whose write was cut
-short is therefore not in the log; the next build rewrites it whole through a
-dynamic partition overwrite (its partial files are replaced, never merged), and
-finished units are neither read nor rewritten. Readers only see logged units.
+    data/source=<s>/month=<YYYY-MM>/build=<id>/part-*.parquet   summary rows
+    _units/part-*.parquet      commit log: (source, month, build, committed_at)
+    _inputs/part-*.parquet     listings of the raw files that complete builds have covered
+
+Every write goes to a build of its own, and the commit log, appended after the data write,
+says which build of a (source, month) unit is valid: the one committed last. A build that was
+cut off is never read, whether its unit was new or being replaced, and a unit rebuilt without
+any row is empty. Rows of replaced builds stay until the store's owner removes them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -32,9 +33,12 @@ UNIT_SCHEMA = T.StructType(
     [
         T.StructField("source", T.StringType()),
         T.StructField("month", T.StringType()),
+        T.StructField("build", T.StringType()),
         T.StructField("committed_at", T.TimestampNTZType()),
     ]
 )
+_STORED = T.StructType([*schemas.SUMMARY.fields, T.StructField("build", T.StringType())])
+_INPUTS = "listing string"
 
 
 class SummaryStore:
@@ -52,44 +56,62 @@ class SummaryStore:
         except AnalysisException:
             return None
 
-    def committed_units(self) -> DataFrame:
-        """Distinct (source, month) units whose write has committed."""
+    def valid_builds(self) -> DataFrame:
+        """source, month and build of every committed unit, each with the build committed last."""
         log = self._read_or_none(self.log_path, UNIT_SCHEMA)
         if log is None:
-            return self.spark.createDataFrame([], UNIT_SCHEMA).select("source", "month")
-        return log.select("source", "month").distinct()
+            return self.spark.createDataFrame([], UNIT_SCHEMA).select("source", "month", "build")
+        return log.groupBy("source", "month").agg(F.max(F.struct("committed_at", "build")).alias("last")).select("source", "month", "last.build")
 
-    def write_units(self, summary: DataFrame, units: Iterable[tuple[str, str]]) -> None:
-        """Replace the partitions of ``units`` with ``summary`` rows, then log the units.
+    def committed_units(self) -> DataFrame:
+        """Distinct (source, month) units whose write has committed."""
+        return self.valid_builds().select("source", "month")
 
-        ``summary`` must hold only rows of those units. Units without rows (a month
-        whose trips were all invalid) are logged too, so they count as finished.
-        """
-        units = sorted(set(units))
-        if not units:
-            return
+    def write_rows(self, summary: DataFrame, build: str) -> None:
+        """Write summary rows under a build id; they count once their units are committed."""
         # One task per unit: a unit's summary is bounded by its calendar and the zone
         # map (days x hours x companies x zones x groups), so each unit becomes one file.
         (
             summary.select(*schemas.SUMMARY_COLUMNS)
+            .withColumn("build", F.lit(build))
             .repartition("source", "month")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("source", "month")
+            .write.mode("append")
+            .partitionBy("source", "month", "build")
             .parquet(self.data_path)
         )
-        now = dt.datetime.now().replace(microsecond=0)
-        log = self.spark.createDataFrame([(s, m, now) for s, m in units], UNIT_SCHEMA)
+
+    def write_units(self, summary: DataFrame, units: Iterable[tuple[str, str]]) -> None:
+        """Replace the rows of ``units`` with ``summary`` rows, then log the units.
+
+        ``summary`` must hold only rows of those units. Units without rows (a month
+        whose trips were all invalid, or whose file is gone) are logged too: they are
+        finished and empty.
+        """
+        units = sorted(set(units))
+        if not units:
+            return
+        build = uuid.uuid4().hex
+        self.write_rows(summary, build)
+        now = dt.datetime.now()
+        log = self.spark.createDataFrame([(s, m, build, now) for s, m in units], UNIT_SCHEMA)
         log.coalesce(1).write.mode("append").parquet(self.log_path)
 
+    def covers(self, inputs: str) -> bool:
+        """Whether a complete build has covered raw files with this listing."""
+        seen = self._read_or_none(os.path.join(self.path, "_inputs"), _INPUTS)
+        return seen is not None and not seen.filter(F.col("listing") == inputs).isEmpty()
+
+    def mark_covered(self, inputs: str) -> None:
+        row = self.spark.createDataFrame([(inputs,)], _INPUTS)
+        row.coalesce(1).write.mode("append").parquet(os.path.join(self.path, "_inputs"))
+
     def read(self) -> DataFrame:
-        """The stored summary, committed units only, in the declared column order."""
-        data = self._read_or_none(self.data_path, schemas.SUMMARY)
+        """The stored summary, valid builds only, in the declared column order."""
+        data = self._read_or_none(self.data_path, _STORED)
         if data is None:
             return self.spark.createDataFrame([], schemas.SUMMARY)
-        # The unit log holds at most (sources x months) rows: a bounded broadcast.
-        units = F.broadcast(self.committed_units())
-        return data.join(units, ["source", "month"], "left_semi").select(*schemas.SUMMARY_COLUMNS)
+        # The unit log holds at most (sources x months) units: a bounded broadcast.
+        return data.join(F.broadcast(self.valid_builds()), ["source", "month", "build"], "left_semi").select(*schemas.SUMMARY_COLUMNS)
 
 
 def _units_by_source(units: list[tuple[str, str]], source: str) -> list[str]:
@@ -110,10 +132,12 @@ def build_incremental(
     Units are the (source, month) pairs present in the raw tables, optionally
     restricted to ``months``; months without a raw file are skipped. Finished units
     are skipped unless ``force``, which rebuilds the given months and replaces only
-    their partitions. Returns the units written; an empty list means nothing was
+    their rows; a finished unit among them whose raw file is gone becomes empty. Returns the units written; an empty list means nothing was
     missing and nothing changed.
     """
     avail = available_units(raw_for_hire, raw_taxi)
+    if force:
+        avail = avail.unionByName(store.committed_units()).distinct()
     if months is not None:
         avail = avail.filter(F.col("month").isin(list(months)))
     if not force:

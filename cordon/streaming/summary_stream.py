@@ -23,6 +23,7 @@ from cordon.config import DEFAULT_LIMITS, DEFAULT_ZONES, TripLimits, ZoneSets
 from cordon.operators.kpis import MEASURES
 from cordon.operators.summary import hourly_summary, valid_trips
 from cordon.sources import schemas
+from cordon.sources.storage import path_exists
 from cordon.sources.tables import FOR_HIRE, TAXI, table_path
 
 PARTITION_KEY = ("source", "month", *schemas.SUMMARY_KEY)
@@ -81,20 +82,18 @@ class SummaryStream:
 
     def _snapshot(self) -> tuple[DataFrame | None, int]:
         """The newest compacted snapshot and the last batch id it covers (-1 when none)."""
-        try:
-            snaps = self.spark.read.parquet(self.snapshots)
-        except Exception:
+        if not path_exists(self.spark, self.snapshots):
             return None, -1
+        snaps = self.spark.read.parquet(self.snapshots)
         upto = snaps.agg(F.max("upto")).first()[0]
         return snaps.filter(F.col("upto") == upto).drop("upto"), int(upto)
 
     def current(self) -> DataFrame:
         """The summary so far: the newest snapshot plus later partial summaries, re-aggregated by key."""
         snap, upto = self._snapshot()
-        try:
+        ledger = None
+        if path_exists(self.spark, self.ledger):
             ledger = self.spark.read.parquet(self.ledger).filter(F.col("batch_id") > upto).drop("batch_id")
-        except Exception:
-            ledger = None
         parts = [p.select(*schemas.SUMMARY_COLUMNS) for p in (snap, ledger) if p is not None]
         if not parts:
             return self.spark.createDataFrame([], schemas.SUMMARY)
@@ -109,10 +108,9 @@ class SummaryStream:
         then. Snapshots are written beside the ledger, never in place of it, so a
         reader sees either the old or the new snapshot plus the batches after it.
         """
-        try:
-            upto = self.spark.read.parquet(self.ledger).agg(F.max("batch_id")).first()[0]
-        except Exception:
+        if not path_exists(self.spark, self.ledger):
             return -1
+        upto = self.spark.read.parquet(self.ledger).agg(F.max("batch_id")).first()[0]
         _, done = self._snapshot()
         if upto is None or upto <= done:
             return done

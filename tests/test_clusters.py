@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from cordon.operators.clustering import _lloyd, _silhouette_of, silhouettes
+from cordon.operators.clustering import _lloyd, silhouettes
 from cordon.plans import clusters
 from tests.oracle import assert_same, run_sql
 
@@ -56,7 +56,6 @@ def test_silhouette_matches_brute_force(spark):
     x = rng.normal(size=(40, 5))
     lab = np.array([i % 4 for i in range(40)])
     lab[0] = 9  # a singleton cluster scores 0
-    assert _silhouette_of(x, lab) == pytest.approx(_brute_silhouette(x, lab), abs=1e-12)
     rows = [(int(i), int(lab[i]), *map(float, x[i])) for i in range(40)]
     df = spark.createDataFrame(rows, "LocationID int, cluster int, a double, b double, c double, d double, e double")
     got = silhouettes(df, ["a", "b", "c", "d", "e"]).first()

@@ -160,7 +160,7 @@ def test_resume_rebuilds_half_written_unit(spark, sf0001, scratch_dir):
     # rows of an unfinished unit, written but never logged (counts made wrong on purpose)
     cut = months[5]
     part = summarize(s.raw_for_hire(cut), None).withColumn("trips", F.col("trips") * 3)
-    part.select(*schemas.SUMMARY_COLUMNS).write.mode("append").partitionBy("source", "month").parquet(s.store.data_path)
+    s.store.write_rows(part, "cut off")
     assert ("fhvhv", cut) not in committed
     written = s.build()
     assert ("fhvhv", cut) in written and not committed & set(written)
