@@ -73,11 +73,13 @@ def _vectors(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def fit_boosted(train: DataFrame, params: BoostParams = FORECAST_PARAMS, features: Sequence[str] = FEATURES,
-                label: str = "y") -> GBTRegressionModel:
-    """Fit one boosted regression-tree ensemble with squared loss."""
+                label: str = "y", partitions: int | None = 1) -> GBTRegressionModel:
+    """Fit one boosted regression-tree ensemble with squared loss.
+
+    A calendar-sized training set is cheapest in one partition; None keeps the partitions of a larger one.
+    """
     data = _vectors(train.filter(F.col(label).isNotNull()), features).select("_features", F.col(label).alias("_label"))
-    # The training set is calendar-sized; one partition keeps each tree's passes cheap.
-    data = data.coalesce(1).cache()
+    data = (data.coalesce(partitions) if partitions else data).cache()
     # Boosting checkpoints its running predictions every ten trees to the shared folder,
     # which keeps the lineage short and lets a lost executor resume from there.
     ensure_checkpoint_dir(train.sparkSession)
@@ -92,9 +94,9 @@ def fit_boosted(train: DataFrame, params: BoostParams = FORECAST_PARAMS, feature
         data.unpersist()
 
 
-def fit_or_load(train: DataFrame, path: str, params: BoostParams = FORECAST_PARAMS, features: Sequence[str] = FEATURES,
-                label: str = "y") -> GBTRegressionModel:
-    """The model saved for these settings and training rows below ``path``, or a new fit saved there.
+def saved_model(train: DataFrame, path: str, params: BoostParams = FORECAST_PARAMS, features: Sequence[str] = FEATURES,
+                label: str = "y", partitions: int | None = 1) -> str:
+    """Where below ``path`` the model for these settings and training rows is saved; it is fitted if there is none.
 
     The folder's name holds a digest of the settings and of the rows, whatever their
     order, and a save counts only if each of its parts was finished.
@@ -103,10 +105,15 @@ def fit_or_load(train: DataFrame, path: str, params: BoostParams = FORECAST_PARA
     settings = repr((params, tuple(features), label, tuple(rows)))
     path = f"{path}/{hashlib.sha1(settings.encode()).hexdigest()[:16]}"
     if all(path_exists(train.sparkSession, f"{path}/{part}/_SUCCESS") for part in ("metadata", "treesMetadata", "data")):
-        return GBTRegressionModel.load(path)
-    model = fit_boosted(train, params, features, label)
-    model.write().overwrite().save(path)
-    return model
+        return path
+    fit_boosted(train, params, features, label, partitions).write().overwrite().save(path)
+    return path
+
+
+def fit_or_load(train: DataFrame, path: str, params: BoostParams = FORECAST_PARAMS, features: Sequence[str] = FEATURES,
+                label: str = "y", partitions: int | None = 1) -> GBTRegressionModel:
+    """The model for these settings and training rows, read from its save or fitted and saved."""
+    return GBTRegressionModel.load(saved_model(train, path, params, features, label, partitions))
 
 
 def predict_trips(model: GBTRegressionModel, rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -27,7 +27,7 @@ def tree_attributions(ds: demand.DemandStudy) -> DataFrame:
     if model is None:
         return ds.s.spark.createDataFrame([], "LocationID int, trip_date date, hour int, feature string, "
                                               "value double, shap double, base_value double, toll_zone int")
-    return attributions(ds.model_path, explained_rows(ds.split), demand.FEATURES, demand.KEYS)
+    return attributions(ds.saved_model(), explained_rows(ds.split), demand.FEATURES, demand.KEYS)
 
 
 def shap_values(spark: SparkSession, data_dir: str, min_base_trips: int = clusters.MIN_BASE_TRIPS) -> DataFrame:
@@ -40,6 +40,6 @@ def shap_importance_model(spark: SparkSession, data_dir: str, min_base_trips: in
     """The demand model's features ranked by mean absolute attribution."""
     s = Study(spark, data_dir)
     ds = demand.DemandStudy(s, min_base_trips)
-    out = demand.importance_of(tree_attributions(ds))
+    out = demand.importance_of(tree_attributions(ds)).cache()  # a row for each feature, written and returned
     write_csv(out, s.output("shap_importance.csv"), order_by=["rank"])
     return out

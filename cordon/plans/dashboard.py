@@ -131,14 +131,12 @@ def before_after_analysis(spark: SparkSession, data_dir: str, run: StudyRun | No
 def demand_opportunity_analysis(spark: SparkSession, data_dir: str, run: StudyRun | None = None) -> DataFrame:
     """Demand model and its attributions, then cluster economics and the margin at risk."""
     run = run or StudyRun(spark, data_dir)
-    ds = demand.DemandStudy(run.s)
-    pred, model = ds.model()
+    ds = demand.DemandStudy(run.s, labelled=run.labelled())
+    pred, _ = ds.model()
     r2 = demand.r2_of(pred).first()
     log.info("demand model holdout R squared: %s over %s test rows", r2["r2"], r2["test_rows"])
-    if model is not None:
-        shap = tree_attributions(ds)
-        run.write(demand.importance_of(shap), "shap_importance.csv", order_by=["rank"])
-    out = demand.opportunity_filter_of(demand.cluster_time_economics_of(run.summary, ds.labelled))
+    run.write(demand.importance_of(tree_attributions(ds)), "shap_importance.csv", order_by=["rank"])
+    out = demand.opportunity_filter_of(run.economics()).cache()
     run.write(out, "opportunity_filter.csv")
     return out
 

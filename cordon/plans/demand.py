@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cordon import config
 from cordon.config import ZONE_WINDOWS, BeforeAfter, ZoneSets
 from cordon.functions.holidays import holiday_calendar
-from cordon.operators.forecast import BoostParams, fit_or_load, predict_log
+from cordon.operators.forecast import BoostParams, fit_or_load, predict_log, saved_model
 from cordon.operators.kpis import label_periods, pct_change, summary_between
 from cordon.operators.reshape import recode, with_total
 from cordon.operators.zones import airport_flag, toll_zone_flag
@@ -88,27 +88,41 @@ def demand_features_of(panel: DataFrame, labels: DataFrame, holidays: DataFrame,
     )
 
 
+def _lowest(rows: DataFrame, n: int, seed: int) -> DataFrame:
+    """Add ``_low``: whether a row is among the ``n`` with the smallest seeded hash of its keys.
+
+    Rows are counted by the hash's upper 16 bits, and only those in the one bucket where the
+    count is reached are ranked, so no task holds the table.
+    """
+    order = F.xxhash64(F.lit(seed), *[F.col(k) for k in KEYS])
+    rows = rows.withColumn("_h", order).withColumn("_bucket", F.shiftright("_h", 48))
+    edge, left = None, n
+    for r in rows.groupBy("_bucket").count().orderBy("_bucket").collect():  # at most 65,536 buckets
+        if r["count"] > left:
+            edge = r["_bucket"]
+            break
+        left -= r["count"]
+    if edge is None:
+        return rows.withColumn("_low", F.lit(True)).drop("_h", "_bucket")
+    at_edge = F.row_number().over(Window.orderBy("_h", *KEYS)) <= left
+    ranked = rows.filter(F.col("_bucket") == edge).withColumn("_low", at_edge)
+    others = rows.filter(F.col("_bucket") != edge).withColumn("_low", F.col("_bucket") < edge)
+    return others.unionByName(ranked).drop("_h", "_bucket")
+
+
 def demand_sample_of(features: DataFrame, cap: int = SAMPLE_CAP, seed: int = SAMPLE_SEED) -> DataFrame:
     """At most ``cap`` rows, without replacement, chosen by a seeded hash of the row keys.
 
-    The rows with the smallest ``xxhash64(seed, keys)`` are kept (ties by key), so a
-    rerun returns the same rows. The panel is bounded by zones x hours of the year.
+    The rows with the smallest hash are kept (ties by key), so a rerun returns the same rows.
     """
-    h = F.xxhash64(F.lit(seed), *[F.col(k) for k in KEYS])
-    ranked = features.withColumn("_h", h)
-    return ranked.orderBy("_h", *KEYS).limit(cap).drop("_h")
+    return _lowest(features, cap, seed).filter("_low").drop("_low")
 
 
 def holdout_split_of(sample: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Label ``round(train_share * n)`` rows 'train' (by a second seeded hash order), the rest 'test'.
-
-    The global rank runs over the capped sample (at most ``SAMPLE_CAP`` rows).
-    """
-    n = sample.count()
-    n_train = int(round(train_share * n))
-    h = F.xxhash64(F.lit(seed + 1), *[F.col(k) for k in KEYS])
-    rank = F.row_number().over(Window.orderBy(h, *[F.col(k) for k in KEYS]))
-    return sample.withColumn("split", F.when(rank <= n_train, F.lit("train")).otherwise(F.lit("test")))
+    """Label ``round(train_share * n)`` rows 'train' (by a second seeded hash order), the rest 'test'."""
+    n_train = int(round(train_share * sample.count()))
+    split = F.when(F.col("_low"), F.lit("train")).otherwise(F.lit("test"))
+    return _lowest(sample, n_train, seed + 1).withColumn("split", split).drop("_low")
 
 
 def _empty(schema: str, spark: SparkSession) -> DataFrame:
@@ -125,7 +139,7 @@ def demand_model_of(split: DataFrame, model_path: str) -> tuple[DataFrame, objec
         return _empty(PRED_SCHEMA, split.sparkSession), None
     # A zone left unclustered (too few zones to cluster) gets its own cluster code.
     split = split.fillna({"cluster": -1})
-    model = fit_or_load(split.filter(F.col("split") == "train"), model_path, DEMAND_PARAMS, FEATURES)
+    model = fit_or_load(split.filter(F.col("split") == "train"), model_path, DEMAND_PARAMS, FEATURES, partitions=None)
     test = split.filter(F.col("split") == "test")
     return predict_log(model, test, FEATURES).select(*KEYS, "y", "pred"), model
 
@@ -143,11 +157,13 @@ def r2_of(pred: DataFrame) -> DataFrame:
 class DemandStudy:
     """The demand pipeline of one study, each stage built once."""
 
-    def __init__(self, study: Study, min_base_trips: int = clusters.MIN_BASE_TRIPS):
+    def __init__(self, study: Study, min_base_trips: int = clusters.MIN_BASE_TRIPS, labelled: DataFrame | None = None):
         self.s = study
         summary = study.summary()
-        self.changes = clusters.zone_kpi_changes_of(summary, study.zone_lookup(), study.zones, min_base_trips=min_base_trips).cache()
-        self.labelled = clusters.zone_clusters_of(self.changes).cache()
+        if labelled is None:
+            changes = clusters.zone_kpi_changes_of(summary, study.zone_lookup(), study.zones, min_base_trips=min_base_trips)
+            labelled = clusters.zone_clusters_of(changes.cache()).cache()
+        self.labelled, self.changes = labelled, labelled.drop("cluster")
         panel = zone_hour_panel_of(summary, self.changes)
         hol = holiday_calendar(study.spark, 2025, 2025)
         self.features = demand_features_of(panel, self.labelled, hol, study.zones)
@@ -155,11 +171,16 @@ class DemandStudy:
         self.min_base_trips = min_base_trips
 
     @property
-    def model_path(self) -> str:
+    def models(self) -> str:
         return self.s.output("models", f"demand_timing_min{self.min_base_trips}")
 
+    def saved_model(self) -> str:
+        """The folder of the demand model, fitted if it isn't saved yet."""
+        train = self.split.fillna({"cluster": -1}).filter(F.col("split") == "train")
+        return saved_model(train, self.models, DEMAND_PARAMS, FEATURES, partitions=None)
+
     def model(self):
-        return demand_model_of(self.split, self.model_path)
+        return demand_model_of(self.split, self.models)
 
 
 def demand_model(spark: SparkSession, data_dir: str, min_base_trips: int = clusters.MIN_BASE_TRIPS) -> DataFrame:

@@ -72,3 +72,23 @@ def test_zone_hour_panel_matches_sql(spark, sf001):
 
     got = demand.zone_hour_panel(spark, sf001, MIN_TRIPS)
     assert_same(got, run_sql(sf001, demand.zone_hour_panel_sql(MIN_TRIPS)), key=list(demand.KEYS), rtol=1e-12, atol=1e-12)
+
+
+def test_demand_model_and_attributions_on_rows(spark, sf001, monkeypatch):
+    from cordon.operators.forecast import BoostParams
+    from cordon.plans import attributions
+    from cordon.plans.context import Study
+
+    monkeypatch.setattr(demand, "DEMAND_PARAMS", BoostParams(trees=4, depth=3))
+    study = demand.DemandStudy(Study(spark, sf001), min_base_trips=60)
+    pred, model = study.model()
+    test_rows = study.split.filter("split = 'test'").count()
+    assert model.getNumTrees == 4 and pred.count() == test_rows > 0
+    scores = demand.r2_of(pred).first()
+    assert scores.test_rows == test_rows and scores.r2 <= 1
+    explained = attributions.tree_attributions(study).toPandas()
+    sums = explained.groupby(["LocationID", "trip_date", "hour"]).agg(shap=("shap", "sum"), base=("base_value", "first"))
+    joined = sums.join(pred.toPandas().set_index(["LocationID", "trip_date", "hour"]))
+    assert ((joined["shap"] + joined["base"] - joined["pred"]).abs() < 1e-6).all()
+    ranked = demand.importance_of(attributions.tree_attributions(study)).toPandas()
+    assert sorted(ranked["rank"]) == list(range(1, len(demand.FEATURES) + 1))
