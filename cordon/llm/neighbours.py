@@ -81,16 +81,22 @@ class Forest:
             out[:, tree] = node - (2**self.depth - 1) + tree * 2**self.depth
         return out
 
-    def search(self, query: np.ndarray, visits: int) -> list[int]:
-        """The ``visits`` leaves that the query reaches first through the shared queue."""
+    def search(self, query: np.ndarray, visits: int, held: np.ndarray, enough: int) -> list[int]:
+        """The leaves that the query reaches first through the shared queue.
+
+        There are at least ``visits`` of them, and those of one tree hold ``enough`` ids or all;
+        ``held`` is the number of ids in each leaf.
+        """
         first_leaf = 2**self.depth - 1
         side = np.einsum("tnd,d->tn", self.normals, query) - self.splits
         queue = [(-math.inf, tree, 0) for tree in range(self.trees)]
         found: list[int] = []
-        while queue and len(found) < visits:
+        reached = [0] * self.trees
+        while queue and (len(found) < visits or max(reached) < enough):
             far, tree, node = heapq.heappop(queue)
             if node >= first_leaf:
                 found.append(node - first_leaf + tree * 2**self.depth)
+                reached[tree] += int(held[found[-1]])
                 continue
             right = float(side[tree, node])
             heapq.heappush(queue, (max(far, right), tree, 2 * node + 1))
@@ -125,8 +131,9 @@ def nearest(
 
     Nearest is the largest inner product in double precision, of equal ones the smallest
     vec_id; a query's own id is no candidate. ``share`` is the part of each tree's leaves that
-    a query may visit. NULL and zero vectors, and those with a NULL, infinite or NaN component
-    or another length than most, take no part. Repeated rows count once. Other columns are not read.
+    a query visits, and more where those hold fewer than k candidates. NULL and zero vectors, and
+    those with a NULL, infinite or NaN component or another length than most, take no part.
+    Repeated rows count once. Other columns are not read.
     """
     spark = vectors.sparkSession
     usable, asked = _usable(vectors, vec_id, embedding), _usable(queries, vec_id, embedding).dropDuplicates(["vec_id"])
@@ -168,13 +175,18 @@ def nearest(
     def route(batches):
         for batch in batches:
             if batch.num_rows:
-                found = [forest.value.search(q, visits) for q in lifted(_matrix(batch.column("embedding").to_pandas()), height=False)]
+                found = [forest.value.search(q, visits, held, k + 1) for q in lifted(_matrix(batch.column("embedding").to_pandas()), height=False)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], ["query_id", "embedding", "leaves"])
 
     indexed = distinct.mapInArrow(place, "embedding array<double>, ids array<long>, leaves array<long>")
     indexed = indexed.select("embedding", "ids", F.explode("leaves").alias("leaf"))
     # There are at most trees * 2**depth leaves, whatever the number of vectors.
-    blocks = {r["leaf"]: -(-r["count"] // BLOCK) for r in indexed.groupBy("leaf").count().filter(F.col("count") > BLOCK).collect()}
+    held = np.zeros(trees * 2**depth, np.int64)
+    blocks = {}
+    for leaf in indexed.groupBy("leaf").agg(F.count("*").alias("vectors"), F.sum(F.size("ids")).alias("ids")).collect():
+        held[leaf["leaf"]] = leaf["ids"]
+        if leaf["vectors"] > BLOCK:
+            blocks[leaf["leaf"]] = -(-leaf["vectors"] // BLOCK)
     parts = F.lit(1)
     if blocks:
         parts = F.coalesce(F.create_map(*(F.lit(x) for pair in blocks.items() for x in pair))[F.col("leaf")], F.lit(1))
