@@ -160,11 +160,10 @@ def renumber_by(labelled: DataFrame, label: str, weight: str, key: str) -> DataF
     return labelled.join(F.broadcast(order), label).drop(label).withColumnRenamed("_new", label)
 
 
-def silhouettes(labelled: DataFrame, features: Sequence[str], label: str = "cluster", run: str | None = None) -> DataFrame:
-    """Mean silhouette of each labelling (one per ``run`` value): ``run, k, zones, silhouette``.
+def silhouette_scores(labelled: DataFrame, features: Sequence[str], label: str = "cluster", run: str | None = None) -> DataFrame:
+    """The silhouette of each point within its labelling (one per ``run`` value): ``run, label, score``.
 
-    Distances are Euclidean and a singleton cluster scores 0. Without a ``run`` column there
-    is always one row, with a NULL silhouette if there are no points.
+    Distances are Euclidean and a singleton cluster scores 0.
     """
     run_of = F.col(run).cast("string") if run else F.lit("")
     x = F.array(*[F.col(f).cast("double") for f in features])
@@ -195,7 +194,15 @@ def silhouettes(labelled: DataFrame, features: Sequence[str], label: str = "clus
         F.min(F.when(~same, F.col("total") / F.col("n"))).alias("nearest"),
     )
     score = F.when((F.col("n") > 1) & nearest.isNotNull() & (F.greatest(within, nearest) > 0), (nearest - within) / F.greatest(within, nearest))
-    scored = scored.withColumn("score", F.coalesce(score, F.lit(0.0)))
+    return scored.select("run", "label", F.coalesce(score, F.lit(0.0)).alias("score"))
+
+
+def silhouettes(labelled: DataFrame, features: Sequence[str], label: str = "cluster", run: str | None = None) -> DataFrame:
+    """Mean silhouette of each labelling (one per ``run`` value): ``run, k, zones, silhouette``.
+
+    Without a ``run`` column there is always one row, with a NULL silhouette if there are no points.
+    """
+    scored = silhouette_scores(labelled, features, label, run)
     means = [F.countDistinct("label").cast("int").alias("k"), F.count("*").alias("zones"), F.avg("score").alias("silhouette")]
     if run:
         return scored.groupBy("run").agg(*means)

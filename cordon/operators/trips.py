@@ -114,6 +114,23 @@ def validity(limits: TripLimits = DEFAULT_LIMITS) -> Column:
     )
 
 
+def broken_rules(limits: TripLimits = DEFAULT_LIMITS) -> Column:
+    """Names of the rules of ``validity`` that a trip fails, joined with commas; empty for a valid trip.
+
+    Speed is tested only where distance and a positive duration are known.
+    """
+    miles, secs = F.col("miles"), F.col("trip_seconds")
+    rules = {
+        "month": in_month("pickup_datetime", "file_month"),
+        "miles": (miles > 0) & (miles < limits.max_miles),
+        "seconds": (secs > 0) & (secs < limits.max_seconds),
+        "fare": F.col("base_fare") > 0,
+        "speed": ~F.coalesce((secs > 0) & (F.try_divide(miles, F.try_divide(secs, F.lit(3600.0))) >= limits.max_mph), F.lit(False)),
+        "zone": (F.col("pu_zone") < limits.first_unknown_zone) & (F.col("do_zone") < limits.first_unknown_zone),
+    }
+    return F.concat_ws(",", *(F.when(~F.coalesce(kept, F.lit(False)), F.lit(name)) for name, kept in rules.items()))
+
+
 def clean_trips(trips: DataFrame, limits: TripLimits = DEFAULT_LIMITS) -> DataFrame:
     """Keep valid trips (see ``validity``); repeated rows are kept."""
     return trips.filter(validity(limits))

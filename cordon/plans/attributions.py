@@ -36,6 +36,11 @@ def shap_values(spark: SparkSession, data_dir: str, min_base_trips: int = cluste
     return tree_attributions(ds).drop("toll_zone")
 
 
+def shap_dependence_model(spark: SparkSession, data_dir: str, min_base_trips: int = clusters.MIN_BASE_TRIPS) -> DataFrame:
+    """The demand model's mean attribution of the hour of day, by hour, in the toll zone and elsewhere."""
+    return demand.dependence_of(tree_attributions(demand.DemandStudy(Study(spark, data_dir), min_base_trips)))
+
+
 def shap_importance_model(spark: SparkSession, data_dir: str, min_base_trips: int = clusters.MIN_BASE_TRIPS) -> DataFrame:
     """The demand model's features ranked by mean absolute attribution."""
     s = Study(spark, data_dir)

@@ -8,13 +8,15 @@ named by their busiest zones and drawn as a map layer.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cordon import config
 from cordon.config import ZONE_WINDOWS, BeforeAfter, ZoneSets
-from cordon.operators.clustering import clip_standardize, kmeans, renumber_by, silhouettes
+from cordon.operators.clustering import clip_standardize, kmeans, renumber_by, silhouette_scores, silhouettes
 from cordon.operators.kpis import label_periods, pct_change, summary_between
 from cordon.operators.reshape import crosstab, join_ranked_names, recode, top_k_per_group
 from cordon.operators.zones import area_of
@@ -22,6 +24,8 @@ from cordon.plans.context import Study
 from cordon.plans.sql import BOUNDARY, TREATED, with_summary
 from cordon.sources.sinks import write_csv, write_geojson
 
+log = logging.getLogger("cordon")
+
 FEATURES = ("trips_pct", "cost_pct", "speed_pct", "pay_hr_pct", "wait_change_min")
 MIN_BASE_TRIPS = 20_000
 K_RANGE = range(3, 8)
@@ -133,6 +137,12 @@ def choose_cluster_count(spark: SparkSession, data_dir: str, min_base_trips: int
     return choose_cluster_count_of(zone_cluster_features(spark, data_dir, min_base_trips))
 
 
+def _numbered(changes: DataFrame, labels: DataFrame) -> DataFrame:
+    """Changes with their cluster, numbered by descending 2024 trips, ties by smallest zone id."""
+    labelled = changes.join(labels.select(F.col("LocationID").cast("int"), "cluster"), "LocationID")
+    return renumber_by(labelled, "cluster", "trips_2024", "LocationID").select(*changes.columns, "cluster")
+
+
 def zone_clusters_of(changes: DataFrame, k: int | None = None, restarts: int = RESTARTS, seed: int = SEED) -> DataFrame:
     """Each zone's unclipped features with a k-means cluster label.
 
@@ -146,9 +156,7 @@ def zone_clusters_of(changes: DataFrame, k: int | None = None, restarts: int = R
         labels = labelled.filter(F.col("k") == (best["k"] if best else 0))
     else:
         labels = kmeans(points, "LocationID", FEATURES, [k], restarts, seed).withColumnRenamed("key", "LocationID")
-    labels = labels.select(F.col("LocationID").cast("int"), "cluster")
-    labelled = changes.join(labels, "LocationID")
-    return renumber_by(labelled, "cluster", "trips_2024", "LocationID").select(*changes.columns, "cluster")
+    return _numbered(changes, labels)
 
 
 def zone_clusters(spark: SparkSession, data_dir: str, k: int | None = None, min_base_trips: int = MIN_BASE_TRIPS) -> DataFrame:
@@ -219,6 +227,35 @@ def cluster_profile(spark: SparkSession, data_dir: str, min_base_trips: int = MI
     return cluster_profile_of(_clustered(Study(spark, data_dir), min_base_trips))
 
 
+def cluster_report_of(labelled: DataFrame) -> DataFrame:
+    """One row per cluster: its zones, profile, areas, busiest zones and mean silhouette."""
+    points = zone_cluster_features_of(labelled.drop("cluster")).join(labelled.select("LocationID", "cluster"), "LocationID")
+    scores = silhouette_scores(points, FEATURES).groupBy(F.col("label").alias("cluster")).agg(F.avg("score").alias("silhouette"))
+    members = labelled.groupBy("cluster").agg(F.array_sort(F.collect_list(F.col("LocationID").cast("int"))).alias("zone_ids"))
+    out = members
+    for part in (cluster_profile_of(labelled), cluster_area_crosstab_of(labelled), top_zones_per_cluster_of(labelled), scores):
+        out = out.join(part, "cluster", "left")
+    return out
+
+
+def zone_clustering_analysis(spark: SparkSession, data_dir: str, min_base_trips: int = MIN_BASE_TRIPS, k: int | None = None) -> DataFrame:
+    """The neighbourhood study in one run: zone changes, choice of k, clusters and a report on each.
+
+    The citywide medians and each k's silhouette are logged, and the labelled zones are written
+    as CSV. ``k`` defaults to the count with the best silhouette.
+    """
+    s = Study(spark, data_dir)
+    changes = zone_kpi_changes_of(s.summary(), s.zone_lookup(), s.zones, min_base_trips=min_base_trips).cache()
+    log.info("citywide median changes: %s", medians(changes, FEATURES).first().asDict())
+    labels, choice = _partitions(zone_cluster_features_of(changes), sorted({*K_RANGE, k or K_RANGE[0]}), RESTARTS, SEED)
+    for row in choice.orderBy("k").collect():
+        log.info("k = %s: silhouette %s", row["k"], row["silhouette"])
+        k = k or (row["k"] if row["chosen"] else None)
+    labelled = _numbered(changes, labels.filter(F.col("k") == (k or 0))).cache()
+    write_csv(labelled, s.output("zone_clusters.csv"), order_by=["LocationID"])
+    return cluster_report_of(labelled)
+
+
 def zone_map_layer(spark: SparkSession, data_dir: str, min_base_trips: int = MIN_BASE_TRIPS) -> DataFrame:
     s = Study(spark, data_dir)
     layer = zone_map_layer_of(s.shapes(), _clustered(s, min_base_trips), s.zones)

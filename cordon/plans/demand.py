@@ -18,7 +18,7 @@ from cordon.config import ZONE_WINDOWS, BeforeAfter, ZoneSets
 from cordon.functions.holidays import holiday_calendar
 from cordon.operators.forecast import BoostParams, fit_or_load, predict_log, saved_model
 from cordon.operators.kpis import label_periods, pct_change, summary_between
-from cordon.operators.reshape import recode, with_total
+from cordon.operators.reshape import recode, top_k, with_total
 from cordon.operators.zones import airport_flag, toll_zone_flag
 from cordon.plans import clusters
 from cordon.plans.context import Study
@@ -329,6 +329,19 @@ def opportunity_totals(spark: SparkSession, data_dir: str, min_base_trips: int =
     return opportunity_totals_of(opportunity_filter_of(_econ(Study(spark, data_dir), min_base_trips)))
 
 
+def top_driver_slots_of(filtered: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` cluster and time-of-day slots with the largest margin at risk, ranked from 1."""
+    order = [F.desc("margin_musd_mid"), F.col("cluster"), F.col("time_block")]
+    top = top_k(filtered.filter(F.col("margin_musd_mid").isNotNull()), order, n)
+    rank = F.row_number().over(Window.orderBy(*order)).alias("rank")
+    return top.select(rank, "cluster", "cluster_name", "time_block", "trips_2025_K", "wait_chg_min", "margin_per_trip",
+                      "driver_pay_hr", "trips_at_risk_k_mid", "margin_musd_mid")
+
+
+def top_driver_slots(spark: SparkSession, data_dir: str, min_base_trips: int = clusters.MIN_BASE_TRIPS) -> DataFrame:
+    return top_driver_slots_of(opportunity_filter_of(_econ(Study(spark, data_dir), min_base_trips)))
+
+
 def zone_hour_panel_sql(min_base_trips: int = clusters.MIN_BASE_TRIPS) -> str:
     """The zone-hour panel in SQL over the raw tables."""
     changes = clusters.zone_kpi_changes_sql(min_base_trips)

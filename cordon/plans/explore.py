@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cordon.config import DEFAULT_ZONES, ZoneSets
+from cordon.operators.reshape import top_k
 from cordon.operators.zones import control_zones, join_dimension
 from cordon.plans.context import Study
 from cordon.plans.ingest import DEFAULT_MONTH, raw_file_totals
@@ -62,6 +63,21 @@ WHERE t.trips > 100
 """
 
 
+def most_tolled_zones(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, min_trips: int = 100, n: int = 80) -> DataFrame:
+    """The ``n`` zones whose same-zone trips are charged the toll most often, ranked from 1."""
+    order = [F.desc("pct_tolled"), F.desc("trips"), F.col("zone_id")]
+    top = top_k(zone_toll_share(spark, data_dir, month, min_trips), order, n)
+    # At most n rows reach the ranking.
+    rank = F.row_number().over(Window.orderBy(*order)).alias("rank")
+    return top.select(rank, "zone_id", "Borough", "Zone", "trips", "pct_tolled")
+
+
+MOST_TOLLED_ZONES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY pct_tolled DESC, trips DESC, zone_id) AS INTEGER) AS rank, *
+FROM ({ZONE_TOLL_SHARE_SQL}) ORDER BY rank LIMIT 80
+"""
+
+
 def infer_zone_roles_of(shares: DataFrame, inside_at: float = 0.8, border_above: float = 0.05) -> DataFrame:
     """Propose roles from charged shares: 'inside' at or above ``inside_at``, 'borderline' between."""
     p = F.col("pct_tolled")
@@ -101,6 +117,7 @@ __all__ = [
     "UPTOWN_CONTROL_ZONES_SQL",
     "uptown_control_zones",
     "zone_toll_share",
+    "most_tolled_zones",
     "infer_zone_roles",
     "explore_raw_month",
 ]

@@ -7,6 +7,8 @@ tables and serve as its check.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from cordon.functions.dates import in_month
 from cordon.operators.kpis import kpi_columns, measure_sums
 from cordon.operators.summary import FOR_HIRE_SOURCE, TAXI_SOURCE
 from cordon.operators.trips import (
+    broken_rules,
     clean_for_hire,
     clean_taxi,
     normalize_for_hire,
@@ -139,6 +142,38 @@ FROM r LEFT JOIN valid v ON r.source = v.source AND r.file_month = v.file_month
 """
 
 
+def quarantine_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw trip that the summary leaves out, with all rules it breaks, as a table of its own."""
+    s = Study(spark, data_dir)
+    broken = _normalized_both(s).withColumn("broken", broken_rules(s.limits)).filter(F.col("broken") != "")
+    path = s.output("quarantine", uuid.uuid4().hex)
+    broken.select(
+        "source", "file_month", "pickup_datetime", "pu_zone", "do_zone", "miles", "trip_seconds", "base_fare", "broken"
+    ).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+QUARANTINE_INVALID_TRIPS_SQL = """
+WITH t AS (
+  SELECT 'fhvhv' AS source, file_month, pickup_datetime, PULocationID AS pu_zone, DOLocationID AS do_zone,
+         trip_miles AS miles, CAST(trip_time AS BIGINT) AS trip_seconds, base_passenger_fare AS base_fare FROM fhvhv_trips
+  UNION ALL
+  SELECT 'yellow', file_month, tpep_pickup_datetime, PULocationID, DOLocationID, trip_distance,
+         CAST(date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) AS BIGINT), fare_amount FROM yellow_trips
+), b AS (
+  SELECT *, concat_ws(',',
+    CASE WHEN strftime(pickup_datetime, '%Y-%m') = file_month THEN NULL ELSE 'month' END,
+    CASE WHEN miles > 0 AND miles < 100 THEN NULL ELSE 'miles' END,
+    CASE WHEN trip_seconds > 0 AND trip_seconds < 14400 THEN NULL ELSE 'seconds' END,
+    CASE WHEN base_fare > 0 THEN NULL ELSE 'fare' END,
+    CASE WHEN trip_seconds > 0 AND miles / (trip_seconds / 3600.0::DOUBLE) >= 80 THEN 'speed' END,
+    CASE WHEN pu_zone < 264 AND do_zone < 264 THEN NULL ELSE 'zone' END) AS broken
+  FROM t
+)
+SELECT * FROM b WHERE broken <> ''
+"""
+
+
 def raw_file_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of each raw monthly file before cleaning (repeated rows included)."""
     s = Study(spark, data_dir)

@@ -92,3 +92,19 @@ def test_clusters_are_best_of_restarts(spark, sf001):
     # labels are numbered by descending 2024 trips of the cluster
     totals = labelled.groupby("cluster").trips_2024.sum().sort_index().to_numpy()
     assert all(totals[i] >= totals[i + 1] for i in range(len(totals) - 1))
+
+
+def test_clustering_analysis_reports_every_zone_once(spark, sf001):
+    changes = clusters.zone_kpi_changes(spark, sf001, min_base_trips=MIN_TRIPS)
+    report = clusters.zone_clustering_analysis(spark, sf001, MIN_TRIPS, k=4).toPandas().sort_values("cluster")
+    zones = changes.toPandas().set_index("LocationID")
+    assert sorted(z for ids in report.zone_ids for z in ids) == sorted(zones.index)
+    labels = {z: c for c, ids in zip(report.cluster, report.zone_ids) for z in ids}
+    feats = clusters.zone_cluster_features_of(changes).toPandas()
+    whole = _brute_silhouette(feats[list(clusters.FEATURES)].to_numpy(), np.array([labels[z] for z in feats.LocationID]))
+    assert (report.silhouette * report.zones).sum() / report.zones.sum() == pytest.approx(whole, abs=1e-9)
+    first = report.iloc[0]
+    own = zones.loc[list(first.zone_ids)]
+    assert first.trips_pct == pytest.approx(own.trips_pct.median())
+    assert first.toll_zone == (own.area == "Toll zone").sum()
+    assert clusters.zone_clustering_analysis(spark, sf001).count() == 0

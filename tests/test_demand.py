@@ -59,6 +59,9 @@ def test_wait_cost_arithmetic(spark, sf001, labelled):
         assert np.allclose(filt[f"{col}_high"] / 0.08, filt[f"{col}_low"] / 0.02, equal_nan=True)
     row = filt.iloc[0]
     assert row.trips_at_risk_k_mid == pytest.approx(row.trips_2025_K * row.wait_chg_min * 0.05 * 12 / 11)
+    slots = demand.top_driver_slots_of(demand.opportunity_filter_of(econ)).toPandas()
+    assert list(slots["rank"]) == list(range(1, min(10, filt.margin_musd_mid.notna().sum()) + 1))
+    assert np.allclose(slots.margin_musd_mid, filt.margin_musd_mid.dropna().nlargest(10))
     totals = demand.opportunity_totals_of(demand.opportunity_filter_of(econ)).toPandas().set_index("cluster_name")
     assert totals.loc["TOTAL", "margin_musd_mid"] == pytest.approx(totals.drop("TOTAL").margin_musd_mid.sum())
     clip = demand.opportunity_clip_of(econ).toPandas()
@@ -92,3 +95,7 @@ def test_demand_model_and_attributions_on_rows(spark, sf001, monkeypatch):
     assert ((joined["shap"] + joined["base"] - joined["pred"]).abs() < 1e-6).all()
     ranked = demand.importance_of(attributions.tree_attributions(study)).toPandas()
     assert sorted(ranked["rank"]) == list(range(1, len(demand.FEATURES) + 1))
+    curve = demand.dependence_of(attributions.tree_attributions(study)).toPandas()
+    hours = explained[explained.feature == "hour_of_day"]
+    assert curve["rows"].sum() == len(hours)
+    assert (curve["rows"] * curve.mean_shap).sum() == pytest.approx(hours["shap"].sum())

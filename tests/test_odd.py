@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cordon.plans import causal, clusters, explore, ingest, reports, trends
+from cordon.plans import causal, clusters, explore, ingest, reports, riders, trends
 from tests.oracle import assert_same, run_sql
 
 CASES = [
@@ -18,6 +18,12 @@ CASES = [
     ("uptown_control_zones", explore.uptown_control_zones, explore.UPTOWN_CONTROL_ZONES_SQL),
     ("zone_toll_share", explore.zone_toll_share, explore.ZONE_TOLL_SHARE_SQL),
     ("control_comparison", trends.control_comparison, trends.CONTROL_COMPARISON_SQL),
+    ("quarantine_invalid_trips", ingest.quarantine_invalid_trips, ingest.QUARANTINE_INVALID_TRIPS_SQL),
+    ("zone_pair_flows", riders.zone_pair_flows, riders.ZONE_PAIR_FLOWS_SQL),
+    ("wait_time_spread", riders.wait_time_spread, riders.WAIT_TIME_SPREAD_SQL),
+    ("company_share_shift", riders.company_share_shift, riders.COMPANY_SHARE_SHIFT_SQL),
+    ("toll_burden_per_trip", riders.toll_burden_per_trip, riders.TOLL_BURDEN_PER_TRIP_SQL),
+    ("spillover_by_distance", riders.spillover_by_distance, riders.SPILLOVER_BY_DISTANCE_SQL),
     ("did_daily_panel", causal.did_daily_panel, causal.DID_DAILY_PANEL_SQL),
 ]
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cordon.operators.series import rolling_mean
-from cordon.plans import explore, reports, trends
+from cordon.plans import explore, ingest, reports, riders, trends
 from tests.oracle import assert_same, run_sql
 
 CASES = [
@@ -19,6 +19,13 @@ CASES = [
      ["month", "company", "trip_group"]),
     ("uptown_control_zones", explore.uptown_control_zones, explore.UPTOWN_CONTROL_ZONES_SQL, ["LocationID"]),
     ("zone_toll_share", explore.zone_toll_share, explore.ZONE_TOLL_SHARE_SQL, ["zone_id"]),
+    ("most_tolled_zones", explore.most_tolled_zones, explore.MOST_TOLLED_ZONES_SQL, ["rank"]),
+    ("quarantine_invalid_trips", ingest.quarantine_invalid_trips, ingest.QUARANTINE_INVALID_TRIPS_SQL, None),
+    ("zone_pair_flows", riders.zone_pair_flows, riders.ZONE_PAIR_FLOWS_SQL, ["trip_date", "company", "pu_zone", "do_zone"]),
+    ("wait_time_spread", riders.wait_time_spread, riders.WAIT_TIME_SPREAD_SQL, ["month", "company", "trip_group"]),
+    ("company_share_shift", riders.company_share_shift, riders.COMPANY_SHARE_SHIFT_SQL, ["month", "company", "trip_group"]),
+    ("toll_burden_per_trip", riders.toll_burden_per_trip, riders.TOLL_BURDEN_PER_TRIP_SQL, ["company", "trip_group"]),
+    ("spillover_by_distance", riders.spillover_by_distance, riders.SPILLOVER_BY_DISTANCE_SQL, ["LocationID"]),
     ("infer_zone_roles", explore.infer_zone_roles, explore.INFER_ZONE_ROLES_SQL, ["zone_id"]),
     ("parallel_trends", trends.parallel_trends, trends.PARALLEL_TRENDS_SQL, ["week", "trip_group"]),
     ("control_comparison", trends.control_comparison, trends.CONTROL_COMPARISON_SQL, ["week", "control"]),
