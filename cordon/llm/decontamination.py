@@ -4,7 +4,7 @@ Windows as long as an item slide over each document word by word. A window's Sim
 compared with the items' through a multi-index: the 64 bits are cut into four blocks, and
 two fingerprints at most ``RADIUS`` bits apart agree in some block up to ``RADIUS // 4``
 bits, so looking up those block values finds every item within the radius. The exact
-weighted similarity of the five-word shingles then decides. Windows that share no shingle
+weighted similarity of the five-word shingles, in any case of letters, then decides. Windows that share no shingle
 with an item of their length can't reach any similarity and are skipped beforehand.
 
 Nothing is shuffled: documents are scanned once for each block of items, and a block holds
@@ -59,7 +59,7 @@ class ItemIndex:
     def __init__(self, items: pd.DataFrame):
         self.ids, self.lengths, self.shingles, prints = [], [], [], []
         for item_id, text in zip(items["item_id"], items["text"], strict=True):
-            words = word_hashes(next(text_slices(pa.array([text], pa.string())))[1])[0]
+            words = word_hashes(next(text_slices(pa.array([text], pa.string()), any_case=True))[1])[0]
             if len(words) >= SHINGLE:
                 self.ids.append(None if pd.isna(item_id) else item_id)
                 self.lengths.append(len(words))
@@ -179,7 +179,7 @@ def find_leaks(
 
         def search(batches, index=index):
             for batch in batches:
-                for first, texts in text_slices(batch.column("text")):
+                for first, texts in text_slices(batch.column("text"), any_case=True):
                     hits = list(index.value.search(texts, similarity))
                     if hits:
                         row, item, start, size, score = zip(*hits, strict=True)
@@ -204,7 +204,7 @@ def drop_leaks(
         def keep(batches, index=index):
             for batch in batches:
                 clean = np.ones(batch.num_rows, bool)
-                for first, texts in text_slices(batch.column(text)):
+                for first, texts in text_slices(batch.column(text), any_case=True):
                     for row, *_ in index.value.search(texts, similarity):
                         clean[first + row] = False
                 yield batch.filter(pa.array(clean))

@@ -1,9 +1,10 @@
 """N-gram Jaccard join: which documents share at least 0.8 of their five-word shingles.
 
-Every distinct text is sketched once. Its MinHash signature is cut into ``TREES`` strings of
-``DEPTH`` values, which an LSH forest keeps as sorted prefix tries. Prefixes that have to match
-are shortened from the full depth until a pair at the threshold is met in some tree with the
-target recall. Texts that meet, and whose whole signatures agree well enough, form clusters;
+Words compare alike in any case of letters. Every distinct text is sketched once. Its MinHash
+signature is cut into ``TREES`` strings of ``DEPTH`` values, which an LSH forest keeps as
+sorted prefix tries. Prefixes that have to match are shortened from the full depth until a pair
+at the threshold is met in some tree with the target recall. Texts that meet, and whose whole
+signatures agree well enough, form clusters;
 inside a cluster the exact similarity of every two texts decides on links and classes.
 
 Copies of a text stand for one text throughout. Pairs are compared inside tasks and never
@@ -82,7 +83,7 @@ def _sketch(docs: DataFrame, prefix: int) -> DataFrame:
     def sketch(batches):
         mixers = np.random.default_rng(5).integers(0, 2**63, (TREES, prefix), dtype=np.uint64) | np.uint64(1)
         for batch in batches:
-            for first, texts in text_slices(batch.column("text")):
+            for first, texts in text_slices(batch.column("text"), any_case=True):
                 sets, starts = shingle_sets(texts)
                 filled = np.flatnonzero(np.diff(starts))
                 signature = np.zeros((len(texts), TREES * DEPTH), np.uint32)

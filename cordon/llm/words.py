@@ -23,8 +23,14 @@ _LETTER[65:91] = _LETTER[97:123]
 _powers: dict[int, np.ndarray] = {}
 
 
-def text_slices(texts: pa.Array, max_bytes: int = 1 << 20, max_rows: int = 1024) -> Iterator[tuple[int, pa.Array]]:
-    """Cut a text column into (first row, slice) of bounded size; a longer text stands alone. NULL reads as empty."""
+def text_slices(
+    texts: pa.Array, max_bytes: int = 1 << 20, max_rows: int = 1024, any_case: bool = False
+) -> Iterator[tuple[int, pa.Array]]:
+    """Cut a text column into (first row, slice) of bounded size; a longer text stands alone. NULL reads as empty.
+
+    With ``any_case`` the slices are in lower case, so that words compare alike whatever the case
+    of their letters, accented ones included.
+    """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
     first = 0
@@ -32,7 +38,8 @@ def text_slices(texts: pa.Array, max_bytes: int = 1 << 20, max_rows: int = 1024)
         before = ends[first - 1] if first else 0
         last = max(first + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
         last = min(last, first + max_rows, len(texts))
-        yield first, texts.slice(first, last - first)
+        part = texts.slice(first, last - first)
+        yield first, pc.utf8_lower(part) if any_case else part
         first = last
 
 
