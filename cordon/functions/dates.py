@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH = dt.datetime(1970, 1, 1)
@@ -46,11 +46,6 @@ def in_month(ts: str | Column, month: str | Column) -> Column:
     return F.trunc(F.to_date(col_(ts)), "MM") == month_start(month)
 
 
-def week_start(d: str | Column) -> Column:
-    """The Monday on or before a date."""
-    return F.trunc(col_(d), "week")
-
-
 def week_ending(d: str | Column) -> Column:
     """The Sunday on or after a date (the label of a Monday-Sunday week)."""
     return F.date_add(F.trunc(col_(d), "week"), 6)
@@ -59,33 +54,3 @@ def week_ending(d: str | Column) -> Column:
 def weekday(d: str | Column) -> Column:
     """Day of week, Monday 0 through Sunday 6."""
     return F.weekday(col_(d))
-
-
-def date_parts(df: DataFrame, col: str, prefix: str = "") -> DataFrame:
-    """Add the calendar parts of a date or timestamp column.
-
-    ``date, hour, year, month, day, doy, week`` (ISO week) and ``dow`` (Monday 0).
-    """
-    c = F.col(col)
-    return df.withColumns(
-        {
-            f"{prefix}date": F.to_date(c),
-            f"{prefix}hour": F.hour(c),
-            f"{prefix}year": F.year(c),
-            f"{prefix}month": F.month(c),
-            f"{prefix}day": F.dayofmonth(c),
-            f"{prefix}doy": F.dayofyear(c),
-            f"{prefix}week": F.weekofyear(c),
-            f"{prefix}dow": F.weekday(c),
-        }
-    )
-
-
-def days_since(d: str | Column, origin: dt.date) -> Column:
-    """Whole days from ``origin`` to a date."""
-    return F.datediff(col_(d), F.lit(origin))
-
-
-def between_dates(d: str | Column, start: dt.date, end: dt.date) -> Column:
-    """Inclusive date range test."""
-    return col_(d).between(F.lit(start), F.lit(end))

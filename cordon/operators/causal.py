@@ -77,14 +77,6 @@ def did_fits(
     return fe_ols(d, outcome, names, "trip_date", "week", model=model), names
 
 
-def month_range(start: dt.date, end: dt.date) -> list[dt.date]:
-    out, d = [], dt.date(start.year, start.month, 1)
-    while d <= end:
-        out.append(d)
-        d = dt.date(d.year + (d.month == 12), d.month % 12 + 1, 1)
-    return out
-
-
 EFFECT_SCHEMA = T.StructType(
     [
         T.StructField("trip_group", T.StringType()),

@@ -19,22 +19,6 @@ def recode(col: str | Column, mapping: Mapping, default=None) -> Column:
     return looked if default is None else F.coalesce(looked, F.lit(default))
 
 
-def pivot_wide(df: DataFrame, index: Sequence[str], col: str, values: Sequence, aggs: Mapping[str, str]) -> DataFrame:
-    """Long to wide with the pivot values listed (no discovery pass).
-
-    ``aggs`` maps a value column to an aggregate name; with one measure the wide
-    columns are named by the pivot values, with several ``<value>_<measure>``.
-    """
-    exprs = [getattr(F, fn)(F.col(c)).alias(c) for c, fn in aggs.items()]
-    return df.groupBy(*index).pivot(col, list(values)).agg(*exprs)
-
-
-def unpivot_long(df: DataFrame, ids: Sequence[str], cols: Sequence[str], var: str = "variable", value: str = "value", dropna: bool = True) -> DataFrame:
-    """Wide to long; rows with a missing value are dropped unless ``dropna`` is off."""
-    out = df.unpivot(list(ids), list(cols), var, value)
-    return out.filter(F.col(value).isNotNull()) if dropna else out
-
-
 def with_total(df: DataFrame, by: str, cols: Sequence[str], total_label: str = "TOTAL") -> DataFrame:
     """Group sums plus one grand-total row labelled ``total_label``.
 
@@ -69,9 +53,3 @@ def join_ranked_names(df: DataFrame, group: str, rank_col: str, name_col: str, s
     """Join the names of each group's ranked rows in rank order."""
     ranked = F.array_sort(F.collect_list(F.struct(F.col(rank_col).alias("r"), F.col(name_col).alias("n"))))
     return df.groupBy(group).agg(F.array_join(F.transform(ranked, lambda s: s["n"]), sep).alias(out))
-
-
-def resample_week_ending(df: DataFrame, date_col: str, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Sunday-labelled weekly sums; a week whose values are all NULL stays NULL."""
-    week = F.date_add(F.trunc(F.col(date_col), "week"), 6).alias("week_ending")
-    return df.groupBy(week, *by).agg(*[F.sum(c).alias(c) for c in cols])

@@ -33,12 +33,6 @@ def flag_zones(df: DataFrame, zone_col: str, zone_set: DataFrame, flag: str, set
     return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def restrict_to_zones(df: DataFrame, zone_col: str, zone_set: DataFrame, set_col: str = "LocationID") -> DataFrame:
-    """Keep rows whose zone is in the zone set (broadcast left semi-join)."""
-    ids = zone_set.select(F.col(set_col).alias(zone_col)).distinct()
-    return df.join(F.broadcast(ids), zone_col, "left_semi")
-
-
 def area_of(zone: Column, borough: Column, zones: ZoneSets = DEFAULT_ZONES) -> Column:
     """Area label: 'Toll zone' for treated zones, 'Boundary' for boundary zones, else the borough."""
     return (
@@ -56,20 +50,6 @@ def airport_flag(zone: Column, zones: ZoneSets = DEFAULT_ZONES) -> Column:
     return zone.isin(list(zones.airports)).cast("int")
 
 
-def tag_zones(df: DataFrame, zone_col: str, borough_col: str, zones: ZoneSets = DEFAULT_ZONES) -> DataFrame:
-    """Add ``area``, ``toll_zone`` (0/1) and ``airport`` (0/1) for a zone column."""
-    z = F.col(zone_col)
-    return df.withColumns(
-        {"area": area_of(z, F.col(borough_col), zones), "toll_zone": toll_zone_flag(z, zones), "airport": airport_flag(z, zones)}
-    )
-
-
 def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join a fact table to a small zone dimension by broadcasting the dimension."""
     return fact.join(F.broadcast(dim), on, how)
-
-
-def enrich_left(df: DataFrame, dim: DataFrame, on: str | Sequence[str], fill: dict | None = None) -> DataFrame:
-    """Left join to a dimension with defaults for misses."""
-    out = df.join(F.broadcast(dim), on, "left")
-    return out.fillna(fill) if fill else out

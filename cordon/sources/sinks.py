@@ -47,9 +47,12 @@ def write_csv(
     return int(obs.get["rows"])
 
 
-def geojson_features(df: DataFrame, geometry_col: str = "geometry") -> DataFrame:
-    """One GeoJSON Feature per row: the geometry as stored, other columns as properties."""
-    props = [c for c in df.columns if c != geometry_col]
+def geojson_features(df: DataFrame, geometry_col: str = "geometry", keep: Sequence[str] = ()) -> DataFrame:
+    """One GeoJSON Feature per row: the geometry as stored, other columns as properties.
+
+    Columns in ``keep`` stay beside the feature instead.
+    """
+    props = [c for c in df.columns if c != geometry_col and c not in keep]
     feature = F.concat(
         F.lit('{"type":"Feature","geometry":'),
         F.coalesce(F.col(geometry_col), F.lit("null")),
@@ -57,7 +60,7 @@ def geojson_features(df: DataFrame, geometry_col: str = "geometry") -> DataFrame
         F.to_json(F.struct(*[F.col(f"`{c}`") for c in props]), {"ignoreNullFields": "false"}),
         F.lit("}"),
     )
-    return df.select(feature.alias("value"))
+    return df.select(*keep, feature.alias("value"))
 
 
 def write_geojson(
@@ -74,16 +77,13 @@ def write_geojson(
     that only for a layer of bounded size, such as the zone map.
     """
     obs = Observation("features")
-    src = df.observe(obs, F.count(F.lit(1)).alias("features"))
-    feats = geojson_features(src, geometry_col)
-    if order_by:
-        feats = geojson_features(src.orderBy(*order_by), geometry_col)
+    seen = F.count(F.lit(1)).alias("features")
+    keys = [F.col(c) for c in order_by or ()]
     if collection:
-        body = feats.agg(F.array_join(F.collect_list("value"), ",").alias("body"))
-        feats = body.select(
-            F.concat(F.lit('{"type":"FeatureCollection","features":['), F.coalesce("body", F.lit("")), F.lit("]}")).alias("value")
-        )
+        parts = geojson_features(df.withColumn("_keys", F.struct(*keys, F.lit(0))), geometry_col, ["_keys"]).observe(obs, seen)
+        body = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_keys", "value"))), lambda f: f["value"]), ",")
+        feats = parts.agg(F.concat(F.lit('{"type":"FeatureCollection","features":['), body, F.lit("]}")).alias("value"))
     else:
-        feats = feats.coalesce(1) if order_by else feats
+        feats = geojson_features(df.orderBy(*keys).coalesce(1) if keys else df, geometry_col).observe(obs, seen)
     feats.write.mode("overwrite").text(path)
     return int(obs.get["features"])
