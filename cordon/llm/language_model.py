@@ -1,31 +1,33 @@
 """Language-model scores of whole texts by deleted interpolation.
 
-Words are counted over all training texts. The ``CLASSES - 1`` most frequent words form classes
-of their own and all others one more; a word's probability is that of its class after the
-class before it, times its share of the class. The class probabilities mix the relative
-frequencies of pairs, of single classes and a uniform share, with weights for each bucket of
-context frequency that expectation-maximisation learns on counts held out of the estimates.
-
-The ``LOOKUP`` most frequent words travel to every task with their counts. Only the occurrences
-of rarer words are joined with the full count table, so no join key is hot at any size.
+A word's probability mixes the relative frequency of the word after the one before it, that of
+the word alone and a uniform share. The weights depend on how frequent the word before is;
+expectation-maximisation learns them on all training texts, each occurrence scored with itself
+deleted from the counts.
+
+Single words and pairs of words are counted in full, however rare they are. Texts are
+tokenized into chunks of bounded size. Each chunk asks for the counts of its distinct words
+and pairs, in blocks by hash value, and gets them back in the same order. A frequent pair is
+asked for once by a chunk, so no block is hot, and nothing but the weights passes the driver.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cordon.llm.words import text_slices, word_hashes
+from cordon.llm.words import shingle_hashes, text_slices, word_hashes
 from cordon.sources.storage import output_path
 
-CLASSES = 512
-LOOKUP = 1 << 18
+CHUNK = 1 << 20
+BLOCK = 1 << 21
 END = np.uint64(1)
 SMALL = 0.1
 
@@ -37,90 +39,168 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte by byte of their size, so that small ones take little room."""
+    planes = numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * n, "zstd", asbytes=True), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data), dtype=np.uint64)
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows one by one, as each holds a whole chunk."""
+    return (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows))
+
+
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of a slice with END after each text, and where each text starts (one more than rows)."""
     words, rows, _, _ = word_hashes(texts)
     return np.insert(words, rows[1:], END), rows + np.arange(len(rows))
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """word (hash), n over all texts of a one-column table."""
+class Chunk:
+    """The tokens of some texts with their distinct words and pairs, both in the order of their hashes."""
+
+    def __init__(self, row: dict):
+        self.words = _unpacked_keys(row["words"])
+        self.at = _unpacked(row["tokens"]).astype(np.int64)
+        self.lengths = _unpacked(row["lengths"]).astype(np.int64)
+        self.in_training = np.repeat(np.array(row["training"], bool), self.lengths)
+        hashes = shingle_hashes(np.concatenate([[END], self.words[self.at]]), 2)
+        self.pairs, first, self.pair_at = np.unique(hashes, return_index=True, return_inverse=True)
+        before = np.concatenate([[np.searchsorted(self.words, END)], self.at[:-1]])
+        self.before, self.word = before[first], self.at[first]
+
+    def counts(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Hashes and training occurrences of the words and of the pairs."""
+        return [
+            (keys, np.bincount(at[self.in_training], minlength=len(keys)))
+            for keys, at in ((self.words, self.at), (self.pairs, self.pair_at))
+        ]
+
+
+def _chunks(docs: DataFrame, size: int) -> DataFrame:
+    """Documents (doc_id, training, text) tokenized into rows of about ``size`` tokens."""
+    kinds = [T.StructField(f.name, T.ArrayType(f.dataType)) for f in docs.schema.fields[:2]]
+    packed = ["words", "tokens", "lengths"]
+    schema = T.StructType([*kinds, T.StructField("n", T.LongType()), *(T.StructField(n, T.BinaryType()) for n in packed)])
+
+    def chunk(held):
+        ids, training, words, lengths = zip(*held, strict=True)
+        distinct, at = np.unique(np.concatenate(words), return_inverse=True)
+        lists = [pa.ListArray.from_arrays(pa.array([0, sum(map(len, c))], pa.int32()), pa.concat_arrays(c)) for c in (ids, training)]
+        blobs = [_packed_keys(distinct), _packed(at), _packed(np.concatenate(lengths))]
+        return pa.RecordBatch.from_arrays([*lists, pa.array([len(at)]), *(pa.array([b], pa.binary()) for b in blobs)], schema.names)
 
-    def count(batches):
+    def cut(batches):
+        held, n = [], 0
         for batch in batches:
-            words = np.concatenate([tokens(t)[0] for _, t in text_slices(batch.column(0))] or [np.zeros(0, np.uint64)])
-            distinct, n = np.unique(words, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n)], ["word", "n"])
+            for first, texts in text_slices(batch.column("text")):
+                words, rows = tokens(texts)
+                held.append((*(c.slice(first, len(texts)) for c in batch.columns[:2]), words, np.diff(rows)))
+                n += len(words)
+                if n >= size:
+                    yield chunk(held)
+                    held, n = [], 0
+        if held:
+            yield chunk(held)
+
+    return docs.mapInArrow(cut, schema).withColumn("chunk", F.monotonically_increasing_id())
+
 
-    return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def _count(chunks: DataFrame, blocks: int) -> DataFrame:
+    """Training counts of each chunk's words (kind 0) and pairs (kind 1), in blocks by hash value.
 
+    ``n`` and ``distinct`` add up to all training occurrences and the different words or pairs among them.
+    """
+
+    def ask(batches):
+        for batch in batches:
+            for row in _rows(batch):
+                out = []
+                for kind, (keys, n) in enumerate(Chunk(row).counts()):
+                    block = ((keys >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
+                    bounds = [*np.flatnonzero(np.diff(block, prepend=-1)), len(keys)]
+                    for a, b in zip(bounds, bounds[1:], strict=False):
+                        out.append((row["chunk"], kind, int(block[a]), _packed_keys(keys[a:b]), _packed(n[a:b])))
+                yield pa.RecordBatch.from_pandas(pd.DataFrame(out, columns=["chunk", "kind", "block", "keys", "counts"]), preserve_index=False)
 
-class FrequentWords:
-    """The most frequent words with their counts and classes; at most LOOKUP of them."""
+    def answer(asked: pa.Table) -> pa.Table:
+        keys = [_unpacked_keys(k) for k in asked.column("keys").to_pylist()]
+        distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+        n = np.concatenate([_unpacked(c) for c in asked.column("counts").to_pylist()])
+        total = np.bincount(at, n, len(distinct)).astype(np.int64)
+        answers = [_packed(part) for part in np.split(total[at], np.cumsum([len(k) for k in keys])[:-1])]
+        once = np.arange(len(keys)) == 0
+        sums = [pa.array(once * int(total.sum())), pa.array(once * int((total > 0).sum()))]
+        return pa.table([*asked.columns[:3], pa.array(answers, pa.binary()), *sums], names=["chunk", "kind", "block", "counts", "n", "distinct"])
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray):
-        order = np.argsort(words, kind="stable")
-        self.words, self.counts = words[order], counts[order]
-        self.classes = np.minimum(order, CLASSES - 1)
+    asked = chunks.select("chunk", "training", "words", "tokens", "lengths").mapInArrow(ask, "chunk long, kind long, block long, keys binary, counts binary")
+    return asked.groupBy("kind", "block").applyInArrow(answer, "chunk long, kind long, block long, counts binary, n long, distinct long")
 
-    def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count and class of each token; count 0 and the last class if it isn't frequent."""
-        if not len(self.words):
-            return np.zeros(len(tokens), np.int64), np.full(len(tokens), CLASSES - 1)
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        here = self.words[at] == tokens
-        return np.where(here, self.counts[at], 0), np.where(here, self.classes[at], CLASSES - 1)
 
+def _answered(row: dict) -> tuple[Chunk, np.ndarray, np.ndarray, np.ndarray]:
+    """A chunk, the counts of its words, and for each of its pairs those of the pair and the word before."""
+    chunk = Chunk(row)
+    words, pairs = (np.concatenate([_unpacked(a["counts"]) for a in row["answers"] if a["kind"] == kind]).astype(np.float64) for kind in (0, 1))
+    return chunk, words, pairs, words[chunk.before]
 
-def _before(classes: np.ndarray, end_class: int) -> np.ndarray:
-    return np.concatenate([[end_class], classes[:-1]])
 
+def _bucket(before: np.ndarray) -> np.ndarray:
+    return np.log2(1 + before).astype(np.int64)
 
-def interpolate(kept: np.ndarray, held_out: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """Class probabilities after each class (rows): relative frequencies of pairs, of classes and a
-    uniform share, mixed by context frequency with weights learned on the held-out counts."""
 
-    def estimates(counts: np.ndarray) -> list[np.ndarray]:
-        alone = np.full(counts.shape, 1 / CLASSES)
-        single = np.broadcast_to(counts.sum(axis=0) / counts.sum(), counts.shape) if counts.sum() else alone
-        seen = counts.sum(axis=1, keepdims=True)
-        return [np.where(seen > 0, counts / np.maximum(1, seen), single), single, alone]
+def interpolate(cells: pd.DataFrame, uniform: float, rounds: int = 50) -> np.ndarray:
+    """Weights of pair, word and uniform share for each bucket of the frequency of the word before.
 
-    parts = estimates(kept)
-    bucket = np.log2(1 + kept.sum(axis=1)).astype(int)
-    weights = np.full((bucket.max() + 1, 3), 1 / 3)
+    ``cells`` holds occurrences that are alike: bucket, n, and the sums of their pair and word frequencies.
+    """
+    weights = np.full((64, 3), 1 / 3)
+    bucket, n = cells["bucket"].to_numpy(np.int64), cells["n"].to_numpy(np.float64)
+    parts = np.column_stack([cells["pair"] / n, cells["word"] / n, np.full(len(n), uniform)])
     for _ in range(rounds):
-        shares = [weights[bucket, k][:, None] * parts[k] for k in range(3)]
-        total = sum(shares)
-        gains = np.stack([(held_out * s / total).sum(axis=1) for s in shares], axis=1)
+        shares = weights[bucket] * parts
+        gains = shares * (n / shares.sum(axis=1))[:, None]
         sums = np.zeros_like(weights)
         np.add.at(sums, bucket, gains)
-        sums += 1e-3 * (gains.sum(axis=0) + 1) / (gains.sum() + 3)  # a bucket without held-out counts takes the overall mix
+        sums += 1e-3 * (gains.sum(axis=0) + 1) / (gains.sum() + 3)  # a bucket without occurrences takes the overall mix
         weights = sums / sums.sum(axis=1, keepdims=True)
-    parts = estimates(kept + held_out)
-    return sum(weights[bucket, k][:, None] * parts[k] for k in range(3))
+    weights[0, 0] = 0  # nothing is known to follow a word that isn't in the training texts
+    weights[0] /= weights[0].sum()
+    return weights
+
 
+def _learn_weights(answered: DataFrame, total: int, uniform: float) -> np.ndarray:
+    keys, sums = ["bucket", "pair_level", "word_level"], ["n", "pair", "word"]
 
-def _class_pairs(texts: DataFrame, frequent, end_class: int) -> np.ndarray:
-    """Counts of class pairs: [0] over nine of ten training texts, [1] over the others."""
-    size = CLASSES * CLASSES
+    def level(share: np.ndarray) -> np.ndarray:
+        return np.round(4 * np.log2(np.maximum(share, 2.0**-60))).astype(np.int64)
 
-    def count(batches):
-        total, seen = np.zeros(2 * size, np.int64), 0
+    def describe(batches):
         for batch in batches:
-            for _, slice_ in text_slices(batch.column(0)):
-                words, rows = tokens(slice_)
-                classes = frequent.value.find(words)[1]
-                fold = np.repeat((np.arange(seen, seen + len(slice_)) % 10 == 9).astype(np.int64), np.diff(rows))
-                total += np.bincount(fold * size + _before(classes, end_class) * CLASSES + classes, minlength=2 * size)
-                seen += len(slice_)
-        pair = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], ["pair", "n"])
+            for row in _rows(batch):
+                chunk, words, pairs, before = _answered(row)
+                n = chunk.counts()[1][1]
+                seen = n > 0
+                n, pairs, before, word = n[seen], pairs[seen], before[seen], words[chunk.word][seen]
+                pair, word = (pairs - 1) / np.maximum(1, before - 1), (word - 1) / max(1, total - 1)
+                cells = pd.DataFrame(dict(zip([*keys, *sums], [_bucket(before), level(pair), level(word), n.astype(float), n * pair, n * word], strict=True)))
+                yield pa.RecordBatch.from_pandas(cells.groupby(keys, as_index=False).sum(), preserve_index=False)
 
-    rows = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(2 * size)
-    out[rows["pair"].to_numpy(np.int64)] = rows["n"].to_numpy(np.float64)
-    return out.reshape(2, CLASSES, CLASSES)
+    cells = answered.drop("doc_id").mapInArrow(describe, ", ".join([*(f"{k} long" for k in keys), *(f"{s} double" for s in sums)]))
+    return interpolate(cells.groupBy(keys).agg(*(F.sum(s).alias(s) for s in sums)).toPandas(), uniform)
 
 
 def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -132,66 +212,38 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     alone; repeated rows are kept and counted; other columns are not read.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text).alias("text"))
-    train = docs.filter("training").select("text")
-    context = docs.sparkSession.sparkContext
-    counts = _stored(count_words(train))
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(LOOKUP).toPandas()
-    words = FrequentWords(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64))
-    frequent = context.broadcast(words)
-    end_class = int(words.find(np.array([END]))[1][0])
-    kept, held_out = _class_pairs(train, frequent, end_class)
-    table = context.broadcast(np.log10(interpolate(kept, held_out)).astype(np.float32))
-    own = int(top["n"][: CLASSES - 1].sum())
-    rest = np.log10(total["n"] - own + SMALL * (max(0, total["distinct"] - CLASSES + 1) + 1))
-    sums = ["logs", "rest_logs", "class_logs"]
-    schema = T.StructType(
-        [
-            *docs.schema.fields[:2],
-            *(T.StructField(n, T.LongType()) for n in ("n_tokens", "n_known")),
-            *(T.StructField(n, T.DoubleType()) for n in sums),
-            T.StructField("rare", T.ArrayType(T.LongType())),
-        ]
-    )
-
-    def scan(batches):
+    chunks = _stored(_chunks(docs, CHUNK))
+    blocks = -(-(chunks.agg(F.sum("n")).first()[0] or 0) // BLOCK) or 1
+    counts = _stored(_count(chunks, blocks))
+    sums = counts.filter("kind = 0").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "distinct"))).first()
+    total, uniform = sums["n"], 1 / (sums["distinct"] + 1)
+    answers = counts.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("kind", "block", "counts"))).alias("answers"))
+    answered = chunks.drop("n").join(answers, "chunk")
+    weights = _learn_weights(answered, total, uniform)
+    each = np.log10(total + SMALL * (sums["distinct"] + 1))
+    longs, doubles = ["n_tokens", "n_known", "train_tokens"], ["base_score", "score"]
+    schema = T.StructType([*docs.schema.fields[:2], *(T.StructField(n, T.LongType()) for n in longs), *(T.StructField(n, T.DoubleType()) for n in doubles)])
+
+    def score(batches):
         for batch in batches:
-            for first, texts in text_slices(batch.column("text")):
-                words, rows = tokens(texts)
-                n, classes = frequent.value.find(words)
-                known, starts = n > 0, rows[:-1]
-                logs = np.where(known, np.log10(n + SMALL), 0.0)
-                in_rest = classes == CLASSES - 1
-                class_logs = table.value[_before(classes, end_class), classes].astype(np.float64) - in_rest * rest
-                rare = np.concatenate([[0], np.cumsum(~known)])[rows].astype(np.int32)
+            ids = batch.column("doc_id")
+            for i, row in enumerate(_rows(batch.drop_columns(["doc_id"]))):
+                chunk, words, pairs, before = _answered(row)
+                mix = weights[_bucket(before)]
+                logs = np.log10(mix[:, 0] * pairs / np.maximum(1, before) + mix[:, 1] * words[chunk.word] / max(1, total) + mix[:, 2] * uniform)
+                starts = np.cumsum(chunk.lengths) - chunk.lengths
+                known, base = (words > 0).astype(np.int64), np.log10(words + SMALL) - each
                 yield pa.RecordBatch.from_arrays(
                     [
-                        *(c.slice(first, len(texts)) for c in batch.columns[:2]),
-                        pa.array(np.diff(rows)),
-                        pa.array(np.add.reduceat(known.astype(np.int64), starts)),
-                        pa.array(np.add.reduceat(logs, starts)),
-                        pa.array(np.add.reduceat(logs * in_rest, starts)),
-                        pa.array(np.add.reduceat(class_logs, starts)),
-                        pa.ListArray.from_arrays(pa.array(rare), pa.array(words[~known].view(np.int64))),
+                        ids[i].values,
+                        pa.array(row["training"], pa.bool_()),
+                        pa.array(chunk.lengths),
+                        pa.array(np.add.reduceat(known[chunk.at], starts)),
+                        pa.array(np.full(len(starts), total)),
+                        pa.array(np.add.reduceat(base[chunk.at], starts)),
+                        pa.array(np.add.reduceat(logs[chunk.pair_at], starts)),
                     ],
                     schema.names,
                 )
 
-    scanned = _stored(docs.mapInArrow(scan, schema).withColumn("row", F.monotonically_increasing_id()))
-    rare = (
-        scanned.select("row", F.explode("rare").alias("word"))
-        .join(counts, "word", "left")
-        .groupBy("row")
-        .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMALL)).alias("rare_logs"), F.count("n").alias("rare_known"))
-    )
-    each = float(np.log10(total["n"] + SMALL * (total["distinct"] + 1)))
-    rare_logs = F.coalesce("rare_logs", F.lit(0.0))
-    return scanned.drop("rare").join(rare, "row", "left").select(
-        "doc_id",
-        "training",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(total["n"]).cast("long").alias("train_tokens"),
-        (F.col("logs") + rare_logs - F.col("n_tokens") * F.lit(each)).alias("base_score"),
-        (F.col("class_logs") + F.col("rest_logs") + rare_logs).alias("score"),
-    )
+    return answered.mapInArrow(score, schema)
