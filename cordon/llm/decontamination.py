@@ -1,11 +1,9 @@
 """Benchmark decontamination: find passages of benchmark items inside documents.
 
-Windows as long as an item slide over each document word by word. A window's SimHash is
-compared with the items' through a multi-index: the 64 bits are cut into four blocks, and
-two fingerprints at most ``RADIUS`` bits apart agree in some block up to ``RADIUS // 4``
-bits, so looking up those block values finds every item within the radius. The exact
-weighted similarity of the five-word shingles, in any case of letters, then decides. Windows that share no shingle
-with an item of their length can't reach any similarity and are skipped beforehand.
+Windows as long as an item slide over each document word by word, and the weighted similarity
+of the five-word shingles, in any case of letters, decides. A similarity takes a least number of
+shared shingles, so only windows that hold as many of an item's shingles are compared with it,
+and no window that is similar enough is left out.
 
 Nothing is shuffled: documents are scanned once for each block of items, and a block holds
 at most ``ITEM_BYTES`` of item text, so what is sent to the executors is bounded.
@@ -15,7 +13,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -24,28 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cordon.llm.words import mix, ranges, shingle_hashes, text_slices, word_hashes
+from cordon.llm.words import ranges, shingle_hashes, text_slices, word_hashes
 
 SHINGLE = 5
-RADIUS = 11
-BLOCKS = 4
 ITEM_BYTES = 32 << 20
 _LOW = (1 << 22) - 1
 
 
-def _votes(words: np.ndarray) -> np.ndarray:
-    """Running sums of the words' hash bits, one column for each bit."""
-    bits = np.unpackbits(mix(words).view(np.uint8).reshape(-1, 8), axis=1)
-    out = np.zeros((len(words) + 1, 64), np.int32)
-    np.cumsum(bits, axis=0, out=out[1:])
-    return out
-
-
-def _fingerprints(votes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    bits = (votes[starts + length] - votes[starts]) * 2 > length
-    return np.packbits(bits, axis=1).view(np.uint64).ravel()
-
-
 def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Sum of the smaller over the sum of the larger counts of each shingle."""
     keys, of = np.unique(np.concatenate([a, b]), return_inverse=True)
@@ -54,53 +36,27 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 class ItemIndex:
-    """Fingerprints and shingles of a bounded block of benchmark items."""
+    """The shingles of a bounded block of benchmark items, and the items that hold each."""
 
     def __init__(self, items: pd.DataFrame):
-        self.ids, self.lengths, self.shingles, prints = [], [], [], []
+        self.ids, lengths, self.shingles = [], [], []
         for item_id, text in zip(items["item_id"], items["text"], strict=True):
             words = word_hashes(next(text_slices(pa.array([text], pa.string()), any_case=True))[1])[0]
             if len(words) >= SHINGLE:
                 self.ids.append(None if pd.isna(item_id) else item_id)
-                self.lengths.append(len(words))
+                lengths.append(len(words))
                 self.shingles.append(shingle_hashes(words, SHINGLE))
-                prints.append(_fingerprints(_votes(words), np.zeros(1, np.int64), len(words))[0])
-        self.prints = np.array(prints, np.uint64)
-        self.length_of = np.array(self.lengths, np.int64)
+        self.length_of = np.array(lengths, np.int64)
         pairs = pd.DataFrame(
             {
                 "shingle": np.concatenate([np.zeros(0, np.uint64), *self.shingles]),
-                "length": np.repeat(self.length_of, [len(s) for s in self.shingles]),
+                "item": np.repeat(np.arange(len(self.ids)), [len(s) for s in self.shingles]),
             }
         )
-        pairs = pairs.drop_duplicates().sort_values(["shingle", "length"])
-        self.keys, self.key_lengths = pairs["shingle"].to_numpy(), pairs["length"].to_numpy()
+        pairs = pairs.drop_duplicates().sort_values(["shingle", "item"])
+        self.keys, self.key_items = pairs["shingle"].to_numpy(), pairs["item"].to_numpy()
         self.seen = np.zeros(_LOW + 1, bool)
         self.seen[self.keys & np.uint64(_LOW)] = True
-        flips = [sum(1 << i for i in c) for n in range(RADIUS // BLOCKS + 1) for c in combinations(range(16), n)]
-        self.tables = []
-        for block in self._blocks(self.prints):
-            near = (block[:, None] ^ np.array(flips, np.uint64)).ravel()
-            order = np.argsort(near, kind="stable")
-            self.tables.append((near[order], order // len(flips)))
-
-    @staticmethod
-    def _blocks(prints: np.ndarray) -> list[np.ndarray]:
-        return [(prints >> np.uint64(16 * i)) & np.uint64(0xFFFF) for i in range(BLOCKS)]
-
-    def within_radius(self, prints: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """All (window, item) pairs of items of this length at most RADIUS bits apart."""
-        found = []
-        for (keys, items), block in zip(self.tables, self._blocks(prints), strict=True):
-            first, last = np.searchsorted(keys, block, "left"), np.searchsorted(keys, block, "right")
-            window, at = ranges(first, last - first)
-            item = items[at]
-            good = self.length_of[item] == length
-            window, item = window[good], item[good]
-            near = np.bitwise_count(prints[window] ^ self.prints[item]) <= RADIUS
-            found.append(window[near] * len(self.prints) + item[near])
-        both = np.unique(np.concatenate(found))
-        return both // max(1, len(self.prints)), both % max(1, len(self.prints))
 
     def search(self, texts: pa.Array, similarity: float) -> Iterator[tuple[int, int, int, int, float]]:
         """(row, item, first word, words, similarity) of each item's best window in each row."""
@@ -110,30 +66,36 @@ class ItemIndex:
         first = np.searchsorted(self.keys, shingles[hits], "left")
         count = np.searchsorted(self.keys, shingles[hits], "right") - first
         of, at = ranges(first, count)
-        hits, lengths = hits[of], self.key_lengths[at]
+        hits, item = hits[of], self.key_items[at]
         row = np.searchsorted(rows, hits, "right") - 1
         inside = hits + SHINGLE <= rows[row + 1]
-        hits, lengths, row = hits[inside], lengths[inside], row[inside]
-        for r in np.unique(row):
-            mine = row == r
-            yield from self._search_row(int(r), words[rows[r] : rows[r + 1]], hits[mine] - rows[r], lengths[mine], similarity)
-
-    def _search_row(self, row, words, hits, lengths, similarity):
-        votes, shingles = _votes(words), shingle_hashes(words, SHINGLE)
-        best: dict[int, tuple[float, int, int]] = {}
-        for length in np.unique(lengths):
-            at, size = hits[lengths == length], min(int(length), len(words))
-            low = np.maximum(0, at + SHINGLE - size)
-            high = np.minimum(at, len(words) - size)
-            marks = np.bincount(low, minlength=len(words) + 2) - np.bincount(high + 1, minlength=len(words) + 2)
-            starts = np.flatnonzero(np.cumsum(marks) > 0)
-            windows, items = self.within_radius(_fingerprints(votes, starts, size), int(length))
-            for start, item in zip(starts[windows].tolist(), items.tolist(), strict=True):
-                score = weighted_similarity(shingles[start : start + size - SHINGLE + 1], self.shingles[item])
-                if score >= similarity and score > best.get(item, (0,))[0]:
-                    best[item] = (score, start, size)
-        for item, (score, start, size) in sorted(best.items()):
-            yield row, item, start, size, score
+        hits, item, row = hits[inside], item[inside], row[inside]
+        order = np.lexsort((hits, item, row))
+        hits, item, row = hits[order], item[order], row[order]
+        begins = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0))
+        n, item, row = np.diff([*begins, len(hits)]), item[begins], row[begins]
+        sizes = np.minimum(self.length_of[item], rows[row + 1] - rows[row])
+        # Of a + b shingles in both, a similarity s takes s * (a + b) / (1 + s) shared ones.
+        least = similarity * (self.length_of[item] + sizes - 2 * (SHINGLE - 1)) / (1 + similarity) - 1e-6
+        for i in np.flatnonzero(n >= least):
+            r, size = int(row[i]), int(sizes[i])
+            own = hits[begins[i] : begins[i] + n[i]] - rows[r]
+            best = self._best_window(shingles[rows[r] : rows[r + 1] - SHINGLE + 1], own, size - SHINGLE + 1, int(item[i]), least[i])
+            if best[0] >= similarity:
+                yield r, int(item[i]), best[1], size, best[0]
+
+    def _best_window(self, shingles: np.ndarray, hits: np.ndarray, size: int, item: int, least: float) -> tuple[float, int]:
+        """Similarity and start of the first of the most similar windows of ``size`` shingles."""
+        starts = np.arange(max(0, hits[0] - size + 1), min(hits[-1], len(shingles) - size) + 1)
+        held = np.searchsorted(hits, starts + size) - np.searchsorted(hits, starts)
+        best = (0.0, 0)
+        for start in starts[held >= least].tolist():
+            score = weighted_similarity(shingles[start : start + size], self.shingles[item])
+            if score > best[0]:
+                best = (score, start)
+            if score == 1:
+                break
+        return best
 
 
 def _item_blocks(items: DataFrame, item_id: str, text: str) -> Iterator[pd.DataFrame]:
