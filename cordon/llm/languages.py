@@ -81,6 +81,10 @@ class PairwiseModel:
         return self.labels[best], chances[np.arange(len(x)), best]
 
 
+def have_letters(texts: pa.Array) -> np.ndarray:
+    return np.array([bool(_LETTER.search(t)) for t in texts.to_pylist()], bool)
+
+
 class LanguageModel:
     """Family first, then the languages of that family against each other."""
 
@@ -93,7 +97,7 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Language and score (0 to 1) of each text of a slice; UNKNOWN and 0 without any letter."""
         found, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-        known = np.array([bool(_LETTER.search(t)) for t in texts.to_pylist()], bool)
+        known = have_letters(texts)
         if self.families is None or not known.any():
             return found, score
         x = profiles(texts)[known]
@@ -141,12 +145,18 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: tu
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """The documents whose language the model can tell, with all their columns."""
+    """The documents whose language the model can tell, with all their columns.
+
+    A model that was fitted on no labelled text can tell none; all documents with a letter stay then.
+    """
     shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text)
 
+    def known(texts: pa.Array) -> np.ndarray:
+        return have_letters(texts) if shared.value.families is None else shared.value.predict(texts)[0] != UNKNOWN
+
     def keep(batches):
         for batch in batches:
-            found = [shared.value.predict(texts)[0] != UNKNOWN for _, texts in text_slices(batch.column(at))]
+            found = [known(texts) for _, texts in text_slices(batch.column(at))]
             yield batch.filter(pa.array(np.concatenate([np.zeros(0, bool), *found])))
 
     return docs.mapInArrow(keep, docs.schema)
