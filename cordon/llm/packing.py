@@ -10,6 +10,7 @@ size on offer for the pieces to come. Only lengths and digests leave the tokeniz
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from array import array
@@ -28,16 +29,25 @@ from cordon.sources.storage import cut_lineage
 LENGTH = 2048
 BLOCK = 8192
 RANKS = "byte_bpe_50k.tiktoken"
+VOCABULARY = "byte_bpe_50k.json"
 # How the vocabulary splits a text before it merges bytes.
 _SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 @lru_cache(maxsize=1)
 def encoding(folder: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary of a tokenizer folder; strings of special tokens are ordinary text."""
+    """The byte-level vocabulary of a tokenizer folder with its added tokens, such as the end of a text."""
     with open(os.path.join(folder, RANKS), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(folder, VOCABULARY), encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    ranks = {token: rank for token, rank in ranks.items() if rank not in added.values()}
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added)
+
+
+def encode(text: str, folder: str) -> list[int]:
+    """The ids of a text; where it holds the string of an added token, that token's id."""
+    return encoding(folder).encode(text, allowed_special="all")
 
 
 def tokenize(docs: DataFrame, folder: str, doc_id: str, text: str, length: int, end_id: int) -> DataFrame:
@@ -49,11 +59,10 @@ def tokenize(docs: DataFrame, folder: str, doc_id: str, text: str, length: int,
     )
 
     def cut(batches):
-        encode = encoding(folder).encode_ordinary
         for batch in batches:
             rows, out = [], ([], [], [], [])
             for row, value in enumerate(batch.column("text").to_pylist()):
-                ids = memoryview(array("I", [*encode(value or ""), end_id]))
+                ids = memoryview(array("I", [*encode(value or "", folder), end_id]))
                 bounds = [0, *range(len(ids) % length or length, len(ids) + 1, length)] if len(ids) > length else [0, len(ids)]
                 for piece, (start, end) in enumerate(zip(bounds, bounds[1:], strict=False)):
                     rows.append(row)
