@@ -1,10 +1,9 @@
 """N-gram Jaccard join: which documents share at least 0.8 of their five-word shingles.
 
 Words compare alike in any case of letters. Every distinct text is sketched once. Its MinHash
-signature is cut into ``TREES`` strings of ``DEPTH`` values, which an LSH forest keeps as
-sorted prefix tries. Prefixes that have to match are shortened from the full depth until a pair
-at the threshold is met in some tree with the target recall. Texts that meet, and whose whole
-signatures agree well enough, form clusters;
+signature is cut into ``TREES`` bands of ``DEPTH`` values. Of each band the first values have to
+match, as many as still let a pair at the threshold meet in some band with the target recall.
+Texts that meet, and whose whole signatures agree well enough, form clusters;
 inside a cluster the exact similarity of every two texts decides on links and classes.
 
 Copies of a text stand for one text throughout. Pairs are compared inside tasks and never
