@@ -95,14 +95,17 @@ def fit_boosted(train: DataFrame, params: BoostParams = FORECAST_PARAMS, feature
 
 
 def saved_model(train: DataFrame, path: str, params: BoostParams = FORECAST_PARAMS, features: Sequence[str] = FEATURES,
-                label: str = "y", partitions: int | None = 1) -> str:
+                label: str = "y", partitions: int | None = 1, key: str | None = None) -> str:
     """Where below ``path`` the model for these settings and training rows is saved; it is fitted if there is none.
 
-    The folder's name holds a digest of the settings and of the rows, whatever their
-    order, and a save counts only if each of its parts was finished.
+    The folder's name holds a digest of the settings and of ``key``, which says what the training
+    rows are made from. Without a key the rows themselves are hashed, whatever their order; their values
+    must then be the same at each run, which sums of fractions over many tasks aren't. A save
+    counts only if each of its parts was finished.
     """
-    rows = train.agg(F.count("*"), F.sum(F.xxhash64(*features, label).cast("decimal(38,0)"))).first()
-    settings = repr((params, tuple(features), label, tuple(rows)))
+    if key is None:
+        key = repr(tuple(train.agg(F.count("*"), F.sum(F.xxhash64(*features, label).cast("decimal(38,0)"))).first()))
+    settings = repr((params, tuple(features), label, key))
     path = f"{path}/{hashlib.sha1(settings.encode()).hexdigest()[:16]}"
     if all(path_exists(train.sparkSession, f"{path}/{part}/_SUCCESS") for part in ("metadata", "treesMetadata", "data")):
         return path
@@ -111,9 +114,9 @@ def saved_model(train: DataFrame, path: str, params: BoostParams = FORECAST_PARA
 
 
 def fit_or_load(train: DataFrame, path: str, params: BoostParams = FORECAST_PARAMS, features: Sequence[str] = FEATURES,
-                label: str = "y", partitions: int | None = 1) -> GBTRegressionModel:
+                label: str = "y", partitions: int | None = 1, key: str | None = None) -> GBTRegressionModel:
     """The model for these settings and training rows, read from its save or fitted and saved."""
-    return GBTRegressionModel.load(saved_model(train, path, params, features, label, partitions))
+    return GBTRegressionModel.load(saved_model(train, path, params, features, label, partitions, key))
 
 
 def predict_trips(model: GBTRegressionModel, rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

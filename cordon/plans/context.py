@@ -10,6 +10,7 @@ data folder) read the stored table, pruned to the months they need.
 from __future__ import annotations
 
 import dataclasses
+import datetime as dt
 import hashlib
 import json
 import os
@@ -17,7 +18,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cordon.config import DEFAULT_LIMITS, DEFAULT_ZONES, TripLimits, ZoneSets
+from cordon.operators.summary import FOR_HIRE_SOURCE, TAXI_SOURCE
 from cordon.sources import storage, tables
+from cordon.sources.monthly_build import BUILT, FAILED, MonthlyBuild, UnitOutcome, UnreadableMonths
+from cordon.sources.monthly_files import MonthFiles, month_files
 from cordon.sources.summary_store import SummaryStore, build_incremental
 
 
@@ -45,6 +49,7 @@ class Study:
         self.tag = _tag(place, dataclasses.asdict(zones), dataclasses.asdict(limits))
         self.store_path = store_path or storage.output_path(spark, "summary", self.tag)
         self._summary: DataFrame | None = None
+        self._builds: list[tuple] | None = None
 
     # raw inputs -------------------------------------------------------------
     def raw_for_hire(self, month: str | None = None) -> DataFrame:
@@ -64,11 +69,35 @@ class Study:
     def store(self) -> SummaryStore:
         return SummaryStore(self.spark, self.store_path)
 
+    def monthly_files(self) -> dict[str, dict[str, MonthFiles]] | None:
+        """The files of each source and month; None if a raw table doesn't lie in monthly files."""
+        found = {source: month_files(self.spark, tables.table_path(self.data_dir, name))
+                 for source, name in ((FOR_HIRE_SOURCE, tables.FOR_HIRE), (TAXI_SOURCE, tables.TAXI))}
+        return None if None in found.values() else found
+
+    def build_months(self, months: list[str] | None = None, force: bool = False, **options) -> list[UnitOutcome]:
+        """Bring the store up to date with the monthly files; what was done with each unit.
+
+        Months that can't be read are reported, and all others are finished. ``options`` are those
+        of ``MonthlyBuild``.
+        """
+        outcomes = MonthlyBuild(self.store, self.monthly_files() or {}, self.zones, self.limits, **options).run(months, force)
+        if any(u.action == BUILT for u in outcomes):
+            self._summary = None
+        return outcomes
+
     def build(self, months: list[str] | None = None, force: bool = False) -> list[tuple[str, str]]:
         """Summarise missing (or, with ``force``, the given) months into the store.
 
-        Raw files are read only if their listing differs from that of every complete build.
+        Monthly files are found by name and committed in groups of months; if some can't be read,
+        all others are finished before this raises ``UnreadableMonths``. Other tables are
+        summarised in one job, and read only if their listing differs from that of every complete build.
         """
+        if self.monthly_files():
+            outcomes = self.build_months(months, force)
+            if failed := [u for u in outcomes if u.action == FAILED]:
+                raise UnreadableMonths(failed)
+            return [(u.source, u.month) for u in outcomes if u.action == BUILT]
         whole = months is None and not force
         paths = [tables.table_path(self.data_dir, name) for name in (tables.FOR_HIRE, tables.TAXI)]
         inputs = _tag([storage.listing(self.spark, path) for path in paths])
@@ -87,9 +116,24 @@ class Study:
         """The complete hourly summary, built where missing, read from the store."""
         if self._summary is None:
             self.build()
-            self._summary = self.store.read()
+            self._summary, self._builds = self.store.read(), None
         return self._summary
 
+    def inputs_key(self, *settings: object, sources: tuple[str, ...] = (FOR_HIRE_SOURCE, TAXI_SOURCE),
+                   first: dt.date | None = None, last: dt.date | None = None, tables_read: tuple[str, ...] = (tables.ZONES,)) -> str:
+        """A key that changes when anything changes that a result over these dates is made from.
+
+        That is the builds of the summary's units in the months from ``first`` to ``last`` (None: open),
+        the files of the small tables, and the settings.
+        """
+        self.summary()
+        if self._builds is None:
+            self._builds = sorted(tuple(r) for r in self.store.valid_builds().collect())  # sources x months
+        low, high = f"{first:%Y-%m}" if first else "", f"{last:%Y-%m}" if last else "9999"
+        builds = [b for b in self._builds if b[0] in sources and low <= b[1] <= high]
+        files = [storage.listing(self.spark, tables.table_path(self.data_dir, t)) for t in tables_read]
+        return _tag(builds, files, repr(settings))
+
     def output(self, *parts: str) -> str:
         """A result location for this study under the shared folder."""
         return storage.output_path(self.spark, "results", self.tag, *parts)

@@ -1,23 +1,30 @@
 """Dashboard extracts, headline tiles, and the study's end-to-end runs.
 
 ``export_dashboard`` writes every extract the dashboard reads; the ``*_analysis``
-runs and ``toll_impact_study`` chain the study's stages so that the summary is
-read once and every fitted model and intermediate is built once and reused.
+runs and ``toll_impact_study`` chain the study's stages. Each result is saved with the
+months that it is made from and read back as long as those are unchanged, so
+``refresh_study`` computes only what a new month changes.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
 import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cordon.config import PLACEBO_TEST_END, PLACEBO_TRAIN_END, POLICY_DATE
+from cordon.config import FORECAST_TRAIN_END, PLACEBO_TEST_END, PLACEBO_TRAIN_END, POLICY_DATE, YOY_WINDOWS, ZONE_WINDOWS
 from cordon.operators.forecast import effect_by_year, placebo_scores, weekly_actual_vs_forecast_of
+from cordon.operators.summary import FOR_HIRE_SOURCE, TAXI_SOURCE
 from cordon.plans import causal, clusters, demand, forecast, reports, trends
 from cordon.plans.attributions import tree_attributions
 from cordon.plans.context import Study
-from cordon.sources.sinks import write_csv
+from cordon.sources.monthly_build import FAILED, UnreadableMonths
+from cordon.sources.saved_results import SavedResults
+from cordon.sources.tables import SHAPES, ZONES
 
 log = logging.getLogger("cordon")
 
@@ -57,119 +64,171 @@ def kpi_tiles_of(monthly_toll: DataFrame, panel: DataFrame, opportunity: DataFra
     return out
 
 
+UBER_ONLY = (FOR_HIRE_SOURCE,)
+BOTH = (FOR_HIRE_SOURCE, TAXI_SOURCE)
+
+
 class StudyRun:
-    """One end-to-end run: the summary read once, each stage built at most once."""
+    """One run of the study: every result is read back if it is current, else made once and saved.
+
+    Leave it with ``with``: the tables that it keeps in memory are then released. What its
+    methods return is read from the saved files and stays usable.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, min_base_trips: int = clusters.MIN_BASE_TRIPS):
         self.s = Study(spark, data_dir)
-        self.summary = self.s.summary().cache()
-        self.lookup = self.s.zone_lookup().cache()
-        self._cache: dict[str, object] = {}
+        self.min_base_trips = min_base_trips
+        self.results = SavedResults(spark, self.s.output())
+        self._held: list[DataFrame] = []
+
+    def __enter__(self) -> StudyRun:
+        return self
+
+    def __exit__(self, *_) -> None:
+        while self._held:
+            self._held.pop().unpersist()
 
-    def _once(self, name, build):
-        if name not in self._cache:
-            self._cache[name] = build()
-        return self._cache[name]
+    def _hold(self, df: DataFrame) -> DataFrame:
+        self._held.append(df.cache())
+        return df
 
-    def uptown_panel(self) -> DataFrame:
-        return self._once("uptown", lambda: causal.uptown_panel(self.summary, self.lookup, self.s.zones).cache())
+    def _saved(self, name: str, make: Callable[[], DataFrame], first: dt.date | None = None, last: dt.date | None = None,
+               sources: tuple[str, ...] = UBER_ONLY, order_by: Sequence[str] | None = None, settings: object = None) -> DataFrame:
+        """The result ``name``, made from the summary's months from ``first`` to ``last``."""
+        key = self.s.inputs_key(name, settings, sources=sources, first=first, last=last)
+        return self.results.table(name, key, make, order_by)
 
+    @functools.cached_property
+    def summary(self) -> DataFrame:
+        return self._hold(self.s.summary())
+
+    @functools.cached_property
+    def lookup(self) -> DataFrame:
+        return self._hold(self.s.zone_lookup())
+
+    # before and after -------------------------------------------------------
+    @functools.cached_property
     def did_kpis(self) -> DataFrame:
-        return self._once("did_kpis", lambda: causal.did_kpis_of(self.uptown_panel()).cache())
+        def make():
+            return causal.did_kpis_of(self._hold(causal.uptown_panel(self.summary, self.lookup, self.s.zones)))
+        return self._saved("did_kpis_uptown.csv", make, causal.DID_START, causal.DID_END)
 
+    # the forecast -----------------------------------------------------------
+    @functools.cached_property
     def scored(self) -> tuple[DataFrame, DataFrame]:
-        def build():
-            feats = forecast.forecast_features_of(
-                forecast.daily_groups_and_control(self.summary, self.lookup, self.s.zones),
-                forecast.holiday_calendar(self.s.spark, 2023, 2026),
-            ).cache()
-            main, placebo = forecast._models(self.s, feats, forecast.FORECAST_TRAIN_END, PLACEBO_TRAIN_END)
-            return forecast.predict_trips(main, feats).cache(), forecast.predict_trips(placebo, feats).cache()
-        return self._once("scored", build)
+        daily = forecast.daily_groups_and_control(self.summary, self.lookup, self.s.zones)
+        feats = self._hold(forecast.forecast_features_of(daily, forecast.holiday_calendar(self.s.spark, 2023, 2026)))
+        main, placebo = forecast.both_scored(self.s, feats)
+        return self._hold(main), self._hold(placebo)
 
+    @functools.cached_property
     def effects(self) -> DataFrame:
-        return self._once("effects", lambda: effect_by_year(self.scored()[0], POLICY_DATE).cache())
+        return self._saved("counterfactual_effect.csv", lambda: effect_by_year(self.scored[0], POLICY_DATE),
+                           order_by=["year", "grp"], settings=(forecast.FORECAST_PARAMS, FORECAST_TRAIN_END))
 
+    @functools.cached_property
     def placebo(self) -> DataFrame:
-        return self._once("placebo", lambda: placebo_scores(self.scored()[1], PLACEBO_TRAIN_END, PLACEBO_TEST_END).cache())
-
-    def adjusted(self) -> DataFrame:
-        return self._once("adjusted", lambda: forecast.placebo_adjusted_of(self.effects(), self.placebo()))
-
-    def changes(self) -> DataFrame:
-        return self._once("changes", lambda: clusters.zone_kpi_changes_of(self.summary, self.lookup, self.s.zones).cache())
-
+        return self._saved("placebo_metrics.csv", lambda: placebo_scores(self.scored[1], PLACEBO_TRAIN_END, PLACEBO_TEST_END),
+                           last=PLACEBO_TEST_END, order_by=["grp"], settings=(forecast.FORECAST_PARAMS, PLACEBO_TRAIN_END))
+
+    @functools.cached_property
+    def evidence(self) -> DataFrame:
+        """Every estimate for trips entering the zone; the forecast's part is its effect in 2025."""
+        def make():
+            return forecast.effects_panel_of(self.did_kpis, forecast.placebo_adjusted_of(self.effects, self.placebo))
+        return self._saved("tableau/effects_entering_trips.csv", make, last=causal.DID_END, settings=forecast.FORECAST_PARAMS)
+
+    # zones and waits --------------------------------------------------------
+    def _of_zones(self, name: str, make: Callable[[], DataFrame], settings: object = None, **kw) -> DataFrame:
+        """A result over the two windows in which zones are compared."""
+        return self._saved(name, make, ZONE_WINDOWS.before.start, ZONE_WINDOWS.after.end, settings=(self.min_base_trips, settings), **kw)
+
+    @functools.cached_property
     def labelled(self) -> DataFrame:
-        return self._once("labelled", lambda: clusters.zone_clusters_of(self.changes()).cache())
+        def make():
+            return clusters.zone_clusters_of(self._hold(clusters.zone_kpi_changes_of(
+                self.summary, self.lookup, self.s.zones, min_base_trips=self.min_base_trips)))
+        return self._of_zones("zone_clusters.csv", make, order_by=["LocationID"])
 
+    @functools.cached_property
     def economics(self) -> DataFrame:
-        return self._once("econ", lambda: demand.cluster_time_economics_of(self.summary, self.labelled()).cache())
-
-    def write(self, df: DataFrame, name: str, **kw) -> int:
-        rows = write_csv(df, self.s.output(name), **kw)
-        log.info("wrote %s: %d rows", name, rows)
-        return rows
-
-
-def before_after_analysis(spark: SparkSession, data_dir: str, run: StudyRun | None = None) -> DataFrame:
+        return self._hold(demand.cluster_time_economics_of(self.summary, self.labelled))
+
+    @functools.cached_property
+    def opportunity(self) -> DataFrame:
+        return self._of_zones("tableau/cluster_time_opportunity.csv", lambda: demand.opportunity_clip_of(self.economics),
+                              order_by=["cluster", "time_block"])
+
+    # the dashboard ----------------------------------------------------------
+    @functools.cached_property
+    def toll_revenue(self) -> DataFrame:
+        return self._saved("tableau/monthly_toll_revenue.csv", lambda: reports.monthly_toll_revenue_of(self.summary), sources=BOTH)
+
+    @functools.cached_property
+    def tiles(self) -> DataFrame:
+        return self._saved("tableau/kpi_tiles.csv", lambda: kpi_tiles_of(self.toll_revenue, self.evidence, self.opportunity),
+                           sources=BOTH, order_by=["order"], settings=(self.min_base_trips, forecast.FORECAST_PARAMS))
+
+    def before_after(self) -> DataFrame:
+        """Year-over-year changes, trend indices, both DiD designs, robustness and the event study."""
+        yoy, did = (YOY_WINDOWS.before.start, YOY_WINDOWS.after.end), (causal.DID_START, causal.DID_END)
+        self._saved("year_over_year.csv", lambda: reports.year_over_year_of(self.summary), *yoy, sources=BOTH)
+        self._saved("parallel_trends.csv", lambda: trends.parallel_trends_of(self.summary), order_by=["trip_group", "week"])
+        self._saved("control_comparison.csv", lambda: trends.control_comparison_of(self.summary, self.lookup, zones=self.s.zones),
+                    order_by=["control", "week"])
+        self._saved("did_trips.csv", lambda: causal.did_trips_of(self.summary), *did)
+        self._saved("event_study.csv", lambda: causal.event_study_of(self.summary), causal.EVENT_START, causal.EVENT_END,
+                    order_by=["month"])
+        self._saved("did_robustness.csv", lambda: causal.did_robustness_of(self.summary), *did)
+        return self.did_kpis
+
+    def demand_opportunity(self) -> DataFrame:
+        """The demand model's importances, and the margin at risk from longer waits."""
+        def importance():
+            study = demand.DemandStudy(self.s, self.min_base_trips, self.labelled)
+            r2 = demand.r2_of(study.model()[0]).first()
+            log.info("demand model holdout R squared: %s over %s test rows", r2["r2"], r2["test_rows"])
+            return demand.importance_of(tree_attributions(study))
+        self._of_zones("shap_importance.csv", importance, demand.DEMAND_PARAMS, order_by=["rank"])
+        return self._of_zones("opportunity_filter.csv", lambda: demand.opportunity_filter_of(self.economics))
+
+    def export(self) -> DataFrame:
+        """All dashboard extracts and the zone map; returns the headline tiles."""
+        self._saved("tableau/weekly_trips_by_group.csv", lambda: reports.weekly_trips_by_group_of(self.summary),
+                    reports.WEEKLY_START, reports.WEEKLY_END, order_by=["week", "trip_group"])
+        self._saved("tableau/weekly_actual_vs_forecast.csv", lambda: weekly_actual_vs_forecast_of(self.scored[0], POLICY_DATE),
+                    order_by=["week_ending", "series"], settings=(forecast.FORECAST_PARAMS, FORECAST_TRAIN_END))
+        self._saved("tableau/hourly_demand_profile.csv", lambda: reports.hourly_demand_profile_of(self.summary, self.s.zones),
+                    reports.PROFILE_START, reports.PROFILE_END, order_by=["area", "day_type", "hour"])
+        key = self.s.inputs_key("zone map", self.min_base_trips, sources=UBER_ONLY, first=ZONE_WINDOWS.before.start,
+                                last=ZONE_WINDOWS.after.end, tables_read=(ZONES, SHAPES))
+        self.results.layer("tableau/zone_map.geojson", key, lambda path: clusters.write_zone_map(
+            clusters.zone_map_layer_of(self.s.shapes(), self.labelled, self.s.zones), path))
+        return self.tiles
+
+
+def before_after_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-over-year changes, trend indices, both DiD designs, robustness and the event study."""
-    run = run or StudyRun(spark, data_dir)
-    run.write(reports.year_over_year_of(run.summary), "year_over_year.csv")
-    run.write(trends.parallel_trends_of(run.summary), "parallel_trends.csv", order_by=["trip_group", "week"])
-    run.write(trends.control_comparison_of(run.summary, run.lookup, zones=run.s.zones), "control_comparison.csv",
-              order_by=["control", "week"])
-    broad = causal.broad_panel(run.summary).cache()
-    run.write(causal.did_trips_of(run.summary), "did_trips.csv")
-    run.write(causal.event_study_of(run.summary), "event_study.csv", order_by=["month"])
-    run.write(causal.did_robustness_of(run.summary), "did_robustness.csv")
-    broad.unpersist()
-    out = run.did_kpis()
-    run.write(out, "did_kpis_uptown.csv")
-    return out
+    with StudyRun(spark, data_dir) as run:
+        return run.before_after()
 
 
-def demand_opportunity_analysis(spark: SparkSession, data_dir: str, run: StudyRun | None = None) -> DataFrame:
+def demand_opportunity_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand model and its attributions, then cluster economics and the margin at risk."""
-    run = run or StudyRun(spark, data_dir)
-    ds = demand.DemandStudy(run.s, labelled=run.labelled())
-    pred, _ = ds.model()
-    r2 = demand.r2_of(pred).first()
-    log.info("demand model holdout R squared: %s over %s test rows", r2["r2"], r2["test_rows"])
-    run.write(demand.importance_of(tree_attributions(ds)), "shap_importance.csv", order_by=["rank"])
-    out = demand.opportunity_filter_of(run.economics()).cache()
-    run.write(out, "opportunity_filter.csv")
-    return out
+    with StudyRun(spark, data_dir) as run:
+        return run.demand_opportunity()
 
 
-def export_dashboard(spark: SparkSession, data_dir: str, run: StudyRun | None = None) -> DataFrame:
+def export_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard extracts and the zone map; return the headline tiles."""
-    run = run or StudyRun(spark, data_dir)
-    monthly = reports.monthly_toll_revenue_of(run.summary).cache()
-    run.write(monthly, "tableau/monthly_toll_revenue.csv")
-    run.write(reports.weekly_trips_by_group_of(run.summary), "tableau/weekly_trips_by_group.csv", order_by=["week", "trip_group"])
-    run.write(weekly_actual_vs_forecast_of(run.scored()[0], POLICY_DATE), "tableau/weekly_actual_vs_forecast.csv",
-              order_by=["week_ending", "series"])
-    panel = forecast.effects_panel_of(run.did_kpis(), run.adjusted()).cache()
-    run.write(panel, "tableau/effects_entering_trips.csv")
-    run.write(reports.hourly_demand_profile_of(run.summary, run.s.zones), "tableau/hourly_demand_profile.csv",
-              order_by=["area", "day_type", "hour"])
-    opp = demand.opportunity_clip_of(run.economics()).cache()
-    run.write(opp, "tableau/cluster_time_opportunity.csv", order_by=["cluster", "time_block"])
-    layer = clusters.zone_map_layer_of(run.s.shapes(), run.labelled(), run.s.zones)
-    n = clusters.write_zone_map(layer, run.s.output("tableau/zone_map.geojson"))
-    log.info("wrote tableau/zone_map.geojson: %d features", n)
-    tiles = kpi_tiles_of(monthly, panel, opp)
-    run.write(tiles, "tableau/kpi_tiles.csv", order_by=["order"])
-    return tiles
+    with StudyRun(spark, data_dir) as run:
+        return run.export()
 
 
 def kpi_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five headline tiles, from the toll revenue, the evidence panel and the opportunity extract."""
-    run = StudyRun(spark, data_dir)
-    panel = forecast.effects_panel_of(run.did_kpis(), run.adjusted())
-    tiles = kpi_tiles_of(reports.monthly_toll_revenue_of(run.summary), panel, demand.opportunity_clip_of(run.economics()))
-    run.write(tiles, "tableau/kpi_tiles.csv", order_by=["order"])
-    return tiles
+    with StudyRun(spark, data_dir) as run:
+        return run.tiles
 
 
 def toll_impact_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,9 +237,40 @@ def toll_impact_study(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the headline tiles; every other result is written under the study's
     results folder.
     """
-    run = StudyRun(spark, data_dir)
-    before_after_analysis(spark, data_dir, run)
-    run.write(run.placebo(), "placebo_metrics.csv", order_by=["grp"])
-    run.write(run.effects(), "counterfactual_effect.csv", order_by=["year", "grp"])
-    demand_opportunity_analysis(spark, data_dir, run)
-    return export_dashboard(spark, data_dir, run)
+    with StudyRun(spark, data_dir) as run:
+        run.before_after()
+        run.demand_opportunity()
+        return run.export()
+
+
+def unit_report(study: Study, actions: dict[tuple[str, str], str]) -> DataFrame:
+    """One row per source and calendar month from the earliest file to the latest, with the unit's trips.
+
+    Months for which a source has no file say 'no file' and have NULL trips.
+    """
+    months = sorted(month for _, month in actions)
+    span = f"sequence(to_date('{months[0]}-01'), to_date('{months[-1]}-01'), interval 1 month)"
+    rows = study.spark.createDataFrame([(*unit, action) for unit, action in sorted(actions.items())], "source string, month string, action string")
+    calendar = study.spark.sql(f"SELECT source, date_format(day, 'yyyy-MM') AS month FROM (SELECT explode(array{BOTH}) AS source) "
+                               f"LATERAL VIEW explode({span}) AS day")
+    trips = study.store.read().groupBy("source", "month").agg(F.sum("trips").alias("trips"))
+    out = calendar.join(rows, ["source", "month"], "left").join(trips, ["source", "month"], "left")
+    found = F.col("action").isNotNull()
+    return out.select("source", "month", F.coalesce("action", F.lit("no file")).alias("action"),
+                      F.when(found, F.coalesce("trips", F.lit(0))).cast("bigint").alias("trips"))
+
+
+def refresh_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in monthly files that arrived since the last run, and bring every dashboard result up to date.
+
+    New months are found from the files' names and only their files are read. Saved results whose
+    dates don't reach a new month are read back, and forecast models whose training days are
+    unchanged are loaded. Returns what was done with each source and month.
+    """
+    with StudyRun(spark, data_dir) as run:
+        outcomes = run.s.build_months()
+        if failed := [u for u in outcomes if u.action == FAILED]:
+            raise UnreadableMonths(failed)
+        run.export()
+        log.info("results written: %s; kept: %s", run.results.written, run.results.kept)
+        return unit_report(run.s, {(u.source, u.month): u.action for u in outcomes})

@@ -9,6 +9,7 @@ under three loss-rate assumptions.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from cordon.functions.holidays import holiday_calendar
 from cordon.operators.forecast import BoostParams, fit_or_load, predict_log, saved_model
 from cordon.operators.kpis import label_periods, pct_change, summary_between
 from cordon.operators.reshape import recode, top_k, with_total
+from cordon.operators.summary import FOR_HIRE_SOURCE
 from cordon.operators.zones import airport_flag, toll_zone_flag
 from cordon.plans import clusters
 from cordon.plans.context import Study
@@ -132,14 +134,14 @@ def _empty(schema: str, spark: SparkSession) -> DataFrame:
 PRED_SCHEMA = "LocationID int, trip_date date, hour int, y double, pred double"
 
 
-def demand_model_of(split: DataFrame, model_path: str) -> tuple[DataFrame, object | None]:
+def demand_model_of(split: DataFrame, model_path: str, key: str | None = None) -> tuple[DataFrame, object | None]:
     """Fit (or load) the boosted-tree demand model on the train rows; predict the test rows."""
     train = split.filter(F.col("split") == "train")
     if train.isEmpty():
         return _empty(PRED_SCHEMA, split.sparkSession), None
     # A zone left unclustered (too few zones to cluster) gets its own cluster code.
     split = split.fillna({"cluster": -1})
-    model = fit_or_load(split.filter(F.col("split") == "train"), model_path, DEMAND_PARAMS, FEATURES, partitions=None)
+    model = fit_or_load(split.filter(F.col("split") == "train"), model_path, DEMAND_PARAMS, FEATURES, partitions=None, key=key)
     test = split.filter(F.col("split") == "test")
     return predict_log(model, test, FEATURES).select(*KEYS, "y", "pred"), model
 
@@ -168,19 +170,24 @@ class DemandStudy:
         hol = holiday_calendar(study.spark, 2025, 2025)
         self.features = demand_features_of(panel, self.labelled, hol, study.zones)
         self.split = holdout_split_of(demand_sample_of(self.features)).cache()
-        self.min_base_trips = min_base_trips
 
     @property
     def models(self) -> str:
-        return self.s.output("models", f"demand_timing_min{self.min_base_trips}")
+        return self.s.output("models", "demand_timing")
+
+    @functools.cached_property
+    def key(self) -> str:
+        """What the training rows are made from: builds of the summary, zone labels and settings of the sample."""
+        labels = sorted((r["LocationID"], r["cluster"]) for r in self.labelled.select("LocationID", "cluster").collect())  # a row a zone
+        return self.s.inputs_key(labels, SAMPLE_CAP, SAMPLE_SEED, TRAIN_SHARE, sources=(FOR_HIRE_SOURCE,), first=BASE_START, last=PANEL_END)
 
     def saved_model(self) -> str:
         """The folder of the demand model, fitted if it isn't saved yet."""
         train = self.split.fillna({"cluster": -1}).filter(F.col("split") == "train")
-        return saved_model(train, self.models, DEMAND_PARAMS, FEATURES, partitions=None)
+        return saved_model(train, self.models, DEMAND_PARAMS, FEATURES, partitions=None, key=self.key)
 
     def model(self):
-        return demand_model_of(self.split, self.models)
+        return demand_model_of(self.split, self.models, self.key)
 
 
 def demand_model(spark: SparkSession, data_dir: str, min_base_trips: int = clusters.MIN_BASE_TRIPS) -> DataFrame:

@@ -36,6 +36,7 @@ from cordon.plans.context import Study
 from cordon.plans.explore import uptown_control_zones_of
 from cordon.plans.sql import UPTOWN_CONTROL_ZONES_SQL, with_summary
 from cordon.sources.sinks import write_csv
+from cordon.sources.storage import output_path
 
 
 def daily_groups_and_control(summary: DataFrame, lookup: DataFrame, zones, company: str = "Uber") -> DataFrame:
@@ -64,34 +65,37 @@ def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features(Study(spark, data_dir))
 
 
-def _model(s: Study, feats: DataFrame, train_end: dt.date):
-    path = s.output("models", f"daily_trips_before_{train_end:%Y%m%d}")
-    return fit_or_load(feats.filter(F.col("trip_date") < F.lit(train_end)), path, FORECAST_PARAMS)
+def fit_both(s: Study, feats: DataFrame):
+    """The forecast model and the placebo model, one per cut-off date.
 
+    Whichever is asked for first, both are fitted in one step: nearly all of a fit's time is the
+    start of small jobs, so two fits side by side take hardly longer than one. Studies over the
+    same training days share the saved models.
+    """
+    path = output_path(s.spark, "models", "daily_trips")
+    def model(train_end: dt.date):
+        return fit_or_load(feats.filter(F.col("trip_date") < F.lit(train_end)), path, FORECAST_PARAMS)
 
-def _models(s: Study, feats: DataFrame, *train_ends: dt.date):
-    """Fit (or load) one model per cut-off; the fits run as concurrent Spark jobs."""
-    with ThreadPoolExecutor(max_workers=len(train_ends)) as pool:
-        return list(pool.map(lambda e: _model(s, feats, e), train_ends))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        return list(pool.map(model, (FORECAST_TRAIN_END, PLACEBO_TRAIN_END)))
 
 
-def _scored(s: Study, feats: DataFrame, train_end: dt.date) -> DataFrame:
-    """Predictions of the model with this cut-off."""
-    return predict_trips(_model(s, feats, train_end), feats)
+def both_scored(s: Study, feats: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Predictions of the forecast model and of the placebo model."""
+    feats = features(s).cache() if feats is None else feats
+    main, placebo = fit_both(s, feats)
+    return predict_trips(main, feats), predict_trips(placebo, feats)
 
 
 def counterfactual_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and the no-toll forecast per date and treated group (model trained before 2025)."""
-    s = Study(spark, data_dir)
-    feats = features(s).cache()
-    return _scored(s, feats, FORECAST_TRAIN_END).select("trip_date", "grp", "trips", "pred")
+    return both_scored(Study(spark, data_dir))[0].select("trip_date", "grp", "trips", "pred")
 
 
 def placebo_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model trained before July 2024, scored on July-December 2024 (no toll yet)."""
     s = Study(spark, data_dir)
-    feats = features(s).cache()
-    out = placebo_scores(_scored(s, feats, PLACEBO_TRAIN_END), PLACEBO_TRAIN_END, PLACEBO_TEST_END)
+    out = placebo_scores(both_scored(s)[1], PLACEBO_TRAIN_END, PLACEBO_TEST_END)
     write_csv(out, s.output("placebo_metrics.csv"), order_by=["grp"])
     return out
 
@@ -105,8 +109,7 @@ def placebo_metrics_ratio_forecast(spark: SparkSession, data_dir: str) -> DataFr
 def counterfactual_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against forecast no-toll trips per year and treated group from the policy date."""
     s = Study(spark, data_dir)
-    feats = features(s).cache()
-    out = effect_by_year(_scored(s, feats, FORECAST_TRAIN_END), POLICY_DATE)
+    out = effect_by_year(both_scored(s)[0], POLICY_DATE)
     write_csv(out, s.output("counterfactual_effect.csv"), order_by=["year", "grp"])
     return out
 
@@ -124,15 +127,9 @@ def placebo_adjusted_of(effects: DataFrame, placebo: DataFrame, year: int = 2025
     return e.join(p, "grp").withColumn("adjusted_pct", F.col("effect_pct") - F.col("placebo_effect_pct"))
 
 
-def _both_scored(s: Study) -> tuple[DataFrame, DataFrame]:
-    feats = features(s).cache()
-    main, placebo = _models(s, feats, FORECAST_TRAIN_END, PLACEBO_TRAIN_END)
-    return predict_trips(main, feats), predict_trips(placebo, feats)
-
-
 def placebo_adjusted_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Study(spark, data_dir)
-    main, placebo = _both_scored(s)
+    main, placebo = both_scored(s)
     return placebo_adjusted_of(effect_by_year(main, POLICY_DATE),
                                placebo_scores(placebo, PLACEBO_TRAIN_END, PLACEBO_TEST_END))
 
@@ -140,8 +137,7 @@ def placebo_adjusted_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard extract: weekly actual treated trips and the no-toll forecast after the toll."""
     s = Study(spark, data_dir)
-    feats = features(s).cache()
-    out = weekly_actual_vs_forecast_of(_scored(s, feats, FORECAST_TRAIN_END), POLICY_DATE)
+    out = weekly_actual_vs_forecast_of(both_scored(s)[0], POLICY_DATE)
     write_csv(out, s.output("weekly_actual_vs_forecast.csv"), order_by=["week_ending", "series"])
     return out
 
@@ -176,7 +172,7 @@ def effects_panel_entering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evidence panel for trips entering the zone."""
     s = Study(spark, data_dir)
     did = did_kpis_of(uptown_panel(s.summary(), s.zone_lookup(), s.zones))
-    main, placebo = _both_scored(s)
+    main, placebo = both_scored(s)
     adjusted = placebo_adjusted_of(effect_by_year(main, POLICY_DATE), placebo_scores(placebo, PLACEBO_TRAIN_END, PLACEBO_TEST_END))
     out = effects_panel_of(did, adjusted)
     write_csv(out, s.output("effects_entering_trips.csv"))
@@ -186,7 +182,7 @@ def effects_panel_entering(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features once, both models once; writes placebo metrics and the effect table, returns the effects."""
     s = Study(spark, data_dir)
-    main, placebo = _both_scored(s)
+    main, placebo = both_scored(s)
     write_csv(placebo_scores(placebo, PLACEBO_TRAIN_END, PLACEBO_TEST_END), s.output("placebo_metrics.csv"), order_by=["grp"])
     effects = effect_by_year(main, POLICY_DATE)
     write_csv(effects, s.output("counterfactual_effect.csv"), order_by=["year", "grp"])

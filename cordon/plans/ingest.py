@@ -32,6 +32,8 @@ from cordon.plans.sql import (
     VALID_TAXI_TRIPS_SQL,
     with_summary,
 )
+from cordon.sources.monthly_build import BUILT, FAILED, UnitOutcome, UnreadableMonths
+from cordon.sources.storage import cut_lineage
 
 DEFAULT_MONTH = "2025-01"
 
@@ -265,3 +267,41 @@ def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_HOURLY_SUMMARY_SQL = SUMMARY_SQL
+
+
+def compare_builds(study: Study, first: list[UnitOutcome], second: list[UnitOutcome]) -> DataFrame:
+    """What two builds in a row did with each unit, and the unit's trips now (0 without a valid trip)."""
+    rows = {(u.source, u.month): (u.action, again.action) for u, again in zip(first, second, strict=True)}
+    actions = study.spark.createDataFrame([(*unit, *did) for unit, did in rows.items()],
+                                          "source string, month string, first_run string, second_run string")
+    trips = study.store.read().groupBy("source", "month").agg(F.sum("trips").alias("trips"))
+    return actions.join(trips, ["source", "month"], "left").withColumn("trips", F.coalesce("trips", F.lit(0)).cast("bigint"))
+
+
+def _unit_totals(study: Study, when: str) -> DataFrame:
+    """Trips and toll of each unit of the stored summary as it is now."""
+    return study.store.read().groupBy("source", "month").agg(
+        F.sum("trips").alias(f"trips_{when}"), F.sum("sum_cbd_fee").alias(f"toll_{when}"))
+
+
+def restate_revised_months(study: Study) -> DataFrame:
+    """Take in monthly files that were issued anew, and report how each of them changed its unit.
+
+    A unit is restated whole if its file's rows differ from those it was built from; a file issued
+    again with the same rows, in whatever order, leaves it untouched. That needs a summary
+    whose builds tracked the content of their files.
+    """
+    files = {(source, month): f.state for source, months in (study.monthly_files() or {}).items() for month, f in months.items()}
+    known = {(r["source"], r["month"]): r["state"] for r in study.store.units().collect()}
+    # Written before the build: afterwards the store reads as the restated summary.
+    before = cut_lineage(_unit_totals(study, "before"))
+    done = study.build_months(track_content=True)
+    if failed := [u for u in done if u.action == FAILED]:
+        raise UnreadableMonths(failed)
+    reissued = [(u.source, u.month, u.action == BUILT) for u in done
+                if (u.source, u.month) in known and known[u.source, u.month] != files[u.source, u.month]]
+    out = study.spark.createDataFrame(reissued, "source string, month string, changed boolean")
+    out = out.join(before, ["source", "month"], "left").join(_unit_totals(study, "after"), ["source", "month"], "left")
+    counts = ["trips_before", "trips_after"]
+    sums = ["toll_before", "toll_after"]
+    return out.fillna(0, counts).fillna(0.0, sums).select("source", "month", "changed", *counts, *sums)

@@ -43,7 +43,9 @@ def write_csv(
         out = out.coalesce(1)
     obs = Observation("rows")
     out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
-    out.write.mode("overwrite").option("header", True).csv(path)
+    # Blanks at the ends of a text are part of it: without these options a reader gets another value.
+    exact = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    out.write.mode("overwrite").options(**exact).csv(path)
     return int(obs.get["rows"])
 
 

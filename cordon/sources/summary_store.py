@@ -3,7 +3,7 @@
 Layout under the store folder::
 
     data/source=<s>/month=<YYYY-MM>/build=<id>/part-*.parquet   summary rows
-    _units/part-*.parquet      commit log: (source, month, build, committed_at)
+    _units/part-*.parquet      commit log: which build of a unit is valid, and the raw files it read
     _inputs/part-*.parquet     listings of the raw files that complete builds have covered
 
 Every write goes to a build of its own, and the commit log, appended after the data write,
@@ -34,11 +34,15 @@ UNIT_SCHEMA = T.StructType(
         T.StructField("source", T.StringType()),
         T.StructField("month", T.StringType()),
         T.StructField("build", T.StringType()),
-        T.StructField("committed_at", T.TimestampNTZType()),
+        T.StructField("committed_at", T.TimestampNTZType()),  # UTC
+        T.StructField("state", T.StringType()),  # of the raw files read, NULL if they don't name their month
+        T.StructField("content", T.StringType()),  # digest of the raw rows, NULL if not asked for
     ]
 )
 _STORED = T.StructType([*schemas.SUMMARY.fields, T.StructField("build", T.StringType())])
 _INPUTS = "listing string"
+# State and content of the raw files of a (source, month) unit.
+Inputs = dict[tuple[str, str], tuple[str | None, str | None]]
 
 
 class SummaryStore:
@@ -56,12 +60,17 @@ class SummaryStore:
         except AnalysisException:
             return None
 
-    def valid_builds(self) -> DataFrame:
-        """source, month and build of every committed unit, each with the build committed last."""
+    def units(self) -> DataFrame:
+        """Every committed unit with the build committed last and the raw files that it read."""
         log = self._read_or_none(self.log_path, UNIT_SCHEMA)
         if log is None:
-            return self.spark.createDataFrame([], UNIT_SCHEMA).select("source", "month", "build")
-        return log.groupBy("source", "month").agg(F.max(F.struct("committed_at", "build")).alias("last")).select("source", "month", "last.build")
+            return self.spark.createDataFrame([], UNIT_SCHEMA).drop("committed_at")
+        last = F.max(F.struct("committed_at", "build", "state", "content")).alias("last")
+        return log.groupBy("source", "month").agg(last).select("source", "month", "last.build", "last.state", "last.content")
+
+    def valid_builds(self) -> DataFrame:
+        """source, month and build of every committed unit, each with the build committed last."""
+        return self.units().select("source", "month", "build")
 
     def committed_units(self) -> DataFrame:
         """Distinct (source, month) units whose write has committed."""
@@ -80,21 +89,25 @@ class SummaryStore:
             .parquet(self.data_path)
         )
 
-    def write_units(self, summary: DataFrame, units: Iterable[tuple[str, str]]) -> None:
+    def write_units(self, summary: DataFrame, units: Iterable[tuple[str, str]], inputs: Inputs | None = None) -> None:
         """Replace the rows of ``units`` with ``summary`` rows, then log the units.
 
         ``summary`` must hold only rows of those units. Units without rows (a month
         whose trips were all invalid, or whose file is gone) are logged too: they are
-        finished and empty.
+        finished and empty. ``inputs`` gives the state and content of each unit's raw files.
         """
         units = sorted(set(units))
         if not units:
             return
         build = uuid.uuid4().hex
         self.write_rows(summary, build)
-        now = dt.datetime.now()
-        log = self.spark.createDataFrame([(s, m, build, now) for s, m in units], UNIT_SCHEMA)
-        log.coalesce(1).write.mode("append").parquet(self.log_path)
+        self.commit([(*u, build) for u in units], inputs)
+
+    def commit(self, units: Iterable[tuple[str, str, str]], inputs: Inputs | None = None) -> None:
+        """Log that these builds of units are valid from now on."""
+        now, inputs = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), inputs or {}
+        rows = [(s, m, build, now, *inputs.get((s, m), (None, None))) for s, m, build in units]
+        self.spark.createDataFrame(rows, UNIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
     def covers(self, inputs: str) -> bool:
         """Whether a complete build has covered raw files with this listing."""

@@ -62,7 +62,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
 
     A given schema is used as is; otherwise types are inferred.
     """
-    reader = spark.read.option("header", True)
+    reader = spark.read.option("header", True).option("multiLine", True)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
