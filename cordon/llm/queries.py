@@ -3,11 +3,27 @@
 from __future__ import annotations
 
 import os
+import string
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cordon.llm import decontamination, language_model, languages, licenses, near_duplicates, neighbours, packing, personal_data, secrets
+from cordon.llm import (
+    collocations,
+    decontamination,
+    language_model,
+    languages,
+    licenses,
+    manifest,
+    near_duplicates,
+    neighbours,
+    packing,
+    personal_data,
+    secrets,
+    token_files,
+)
+from cordon.sources.storage import output_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +83,22 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices and texts in documents."""
     return licenses.find_licenses(_table(spark, data_dir, "documents"))
+
+
+def verify_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proofs of all documents, checked after the capitals of every third text have become small letters."""
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    return manifest.prove_documents(_table(spark, data_dir, "documents"), now={"text": F.when(changed, small).otherwise(F.col("text"))})
+
+
+def store_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token files, and where each one lies in them."""
+    path = output_path(spark, "tokens", uuid.uuid4().hex)
+    token_files.write_tokens(_table(spark, data_dir, "documents"), path)
+    return token_files.read_documents(spark, path)
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations.find_collocations(_table(spark, data_dir, "documents"))

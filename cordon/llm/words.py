@@ -70,17 +70,17 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(
-    texts: pa.Array, split_marks: bool = False
+    texts: pa.Array, split_marks: bool = False, separators: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the words of a slice in order, each row's first word (one more than rows), and the
     words' first and last-plus-one byte in ``text_bytes``. With ``split_marks`` ASCII punctuation
-    separates words too."""
+    separates words too; ``separators`` says for each of the 256 byte values whether it does."""
     raw, rows = text_bytes(texts)
     n = len(raw)
     if n == 0:
         none = np.zeros(0, np.int64)
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64), none, none
-    white = (_MARKS if split_marks else _WHITE)[raw]
+    white = (separators if separators is not None else _MARKS if split_marks else _WHITE)[raw]
     edge = np.ones(n + 1, bool)
     edge[1:n] = white[1:] != white[:-1]
     edge[rows] = True
