@@ -1,9 +1,9 @@
 """Phrases whose words keep company more often than their parts do, counted exactly over a whole corpus.
 
-Three passes over the texts count words, pairs of words, and runs of up to four words. Each pass counts
-only what the one before leaves possible: a phrase is no more frequent than its words and pairs.
-What is left possible travels to the tasks as a bitmap of bounded size, in which a rare word may pass
-for a frequent one but never the reverse, so the counts of frequent phrases are exact.
+Each pass over the texts counts phrases of one word more than the pass before, and only those that it
+leaves possible: a phrase is no more frequent than the phrases in it. What is left possible travels to
+the tasks as a bitmap of bounded size, in which a rare phrase may pass for a frequent one but never the
+reverse. A last pass counts the possible phrases of all lengths exactly.
 
 The frequent phrases are then kept twice, in the order of their first words and in the order of
 their last words. In the first order a phrase lies beside its beginnings and the phrases that go on
@@ -35,6 +35,7 @@ MAX_BITS = 1 << 29  # 64 MB, whatever the number of keys
 _HELD = 1_000_000  # distinct keys that a task combines before it sends them on
 _BREAK = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 _SEPARATOR = _BREAK | np.isin(np.arange(256), list(b" \t"))
+_SHORT = np.uint64(24)  # 40 bits of a key are enough to tell what is possible, and shuffle less
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -60,9 +61,25 @@ class _Words:
         return pa.StringArray.from_buffers(len(chosen), pa.py_buffer(offsets), pa.py_buffer(data))
 
 
-def _pairs(words: _Words) -> tuple[np.ndarray, np.ndarray]:
-    """A key for each word and the next one, and whether both stand in one piece."""
-    return mix(words.keys[:-1] * _STEP + words.keys[1:]), words.piece[1:] == words.piece[:-1]
+def _phrases(words: _Words, possible: list[Possible]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Keys and first words of all phrases of 1, 2, ... words whose shorter phrases are all possible.
+
+    ``possible`` holds the frequent phrases of each length counted so far; one length more is returned, if there is one.
+    """
+    keys, at, out = words.keys, np.arange(len(words.keys)), []
+    for size in range(1, min(len(possible) + 1, MAX_WORDS) + 1):
+        if size > 1:
+            # Both phrases of one word less, the one that starts here and the next one, must be possible.
+            going_on = np.zeros(len(words.keys) + 1, bool)
+            going_on[at] = True
+            last = np.minimum(at + size - 1, len(words.keys) - 1)
+            on = going_on[at + 1] & (at + size <= len(words.keys)) & (words.piece[last] == words.piece[at])
+            at, keys = at[on], mix(keys[on] * _STEP + words.keys[last[on]])
+        if size <= len(possible):
+            on = possible[size - 1].has(keys)
+            at, keys = at[on], keys[on]
+        out.append((keys, at))
+    return out
 
 
 class Possible:
@@ -79,7 +96,7 @@ class Possible:
         self.bits = keys.sparkSession.sparkContext.broadcast(bits)
 
     def has(self, keys: np.ndarray) -> np.ndarray:
-        at = keys & np.uint64(self.size - 1)
+        at = keys >> _SHORT & np.uint64(self.size - 1)
         return (self.bits.value[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
@@ -121,70 +138,51 @@ def _signed(keys: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _each_word(words: _Words) -> dict[str, object]:
-    """Every word with its text, and for each language one row without a text that counts all its words."""
-    keys, first, n = np.unique(words.keys, return_index=True, return_counts=True)
-    langs = [words.langs[row] for row in words.row[first]]
-    totals: dict[str, int] = {}
-    for lang, count in zip(langs, n.tolist(), strict=True):
-        totals[lang] = totals.get(lang, 0) + count
-    whole = np.array([zlib.crc32(lang.encode()) for lang in totals], np.uint64)
-    return {
-        "key": np.concatenate([_signed(keys), _signed(mix(whole + np.uint64(2)))]),
-        "lang": pa.array(langs + list(totals), pa.string()),
-        "word": pa.concat_arrays([words.text(first), pa.nulls(len(totals), pa.string())]),
-        "n": np.concatenate([n, np.array(list(totals.values()), np.int64)]),
-    }
-
-
-def count_words(docs: DataFrame, min_count: int) -> DataFrame:
-    """key, lang, word, n of each frequent word; a row with a NULL word counts all words of its language."""
-    found = _count(docs, _each_word, "key long, lang string, word string, n long")
-    found = found.groupBy("key", "lang", "word").agg(F.sum("n").alias("n"))
-    return cut_lineage(found.filter((F.col("n") >= min_count) | F.col("word").isNull()))
-
-
-def count_runs(docs: DataFrame, words: DataFrame, min_count: int) -> DataFrame:
-    """words (an array of 2 to 4 keys) and n of every frequent phrase."""
-    frequent = Possible(words.filter(F.col("word").isNotNull()))
-
-    def pairs(found: _Words) -> dict[str, object]:
-        keys, together = _pairs(found)
-        known = frequent.has(found.keys)
-        keys, n = np.unique(keys[together & known[:-1] & known[1:]], return_counts=True)
+def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The frequent phrases, the frequent words, and the number of all words of each language.
+
+    Phrases have ``words``, an array of 2 to 4 word keys, and ``n``; words have key, lang, word and n;
+    languages have lang and total. ``docs`` has a text and a lang.
+    """
+    possible: list[Possible] = []
+
+    def longest(found: _Words) -> dict[str, object]:
+        keys, n = np.unique(_phrases(found, possible)[-1][0] >> _SHORT, return_counts=True)
         return {"key": _signed(keys), "n": n}
 
-    counted = _count(docs, pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    linked = Possible(cut_lineage(counted.filter(F.col("n") >= min_count).select("key")))
-
-    def runs(found: _Words) -> dict[str, object]:
-        """At each place the run of up to four words in which every pair may be frequent."""
-        keys, together = _pairs(found)
-        link = np.concatenate([together & linked.has(keys), np.zeros(MAX_WORDS, bool)])
-        word = np.concatenate([found.keys, np.zeros(MAX_WORDS, np.uint64)])
-        at = np.flatnonzero(link)
-        run, goes_on = [word[at]], np.ones(len(at), bool)
-        for k in range(1, MAX_WORDS):
-            goes_on = goes_on & link[at + k - 1]
-            run.append(np.where(goes_on, word[at + k], np.uint64(0)))
-        whole = run[0]
-        for part in run[1:]:
-            whole = mix(whole * _STEP + part)
-        _, first, n = np.unique(whole, return_index=True, return_counts=True)
-        return {"key": _signed(whole[first]), "n": n} | {f"w{k + 1}": _signed(part[first]) for k, part in enumerate(run)}
-
-    keys = [f"w{k + 1}" for k in range(MAX_WORDS)]
-    runs_of_words = _count(docs, runs, "key long, n long, " + ", ".join(f"{k} long" for k in keys))
-    # Every phrase that starts a run is counted by it. All runs with the same first two words lie in one
-    # partition, so the longer phrases' counts add up to those of the shorter ones without another shuffle.
-    counts = runs_of_words.groupBy(*keys).agg(F.sum("n").alias("n")).repartition("w1", "w2")
-    out = None
-    for length in range(MAX_WORDS, 1, -1):
-        counts = counts.groupBy(*keys[:length]).agg(F.sum("n").alias("n"))
-        frequent_ones = counts.filter((F.col("n") >= min_count) & (F.col(keys[length - 1]) != 0))
-        part = frequent_ones.select(F.array(*keys[:length]).alias("words"), "n")
-        out = part if out is None else out.unionByName(part)
-    return cut_lineage(out)
+    for _ in range(MAX_WORDS):
+        counted = _count(docs, longest, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        possible.append(Possible(cut_lineage(counted.filter(F.col("n") >= min_count).select("key"))))
+
+    def every(found: _Words) -> dict[str, object]:
+        """The possible phrases of each length; single words with their text, and a row without words for each language."""
+        langs = pa.array(found.langs, pa.string()).dictionary_encode()
+        lang_of = langs.indices.to_numpy()[found.row]
+        total = np.bincount(lang_of, minlength=len(langs.dictionary))
+        salts = np.array([zlib.crc32(lang.encode()) for lang in langs.dictionary.to_pylist()], np.uint64)
+        keys, counts, runs = [mix(salts + np.uint64(2))], [total], [np.zeros((len(total), MAX_WORDS), np.uint64)]
+        names, texts = [langs.dictionary], [pa.nulls(len(total), pa.string())]
+        for size, (key, at) in enumerate(_phrases(found, possible), 1):
+            key, first, n = np.unique(key, return_index=True, return_counts=True)
+            run = np.zeros((len(key), MAX_WORDS), np.uint64)
+            run[:, :size] = found.keys[at[first][:, None] + np.arange(size)]
+            keys.append(key)
+            counts.append(n)
+            runs.append(run)
+            names.append(langs.dictionary.take(pa.array(lang_of[at[first]])) if size == 1 else pa.nulls(len(key), pa.string()))
+            texts.append(found.text(at[first]) if size == 1 else pa.nulls(len(key), pa.string()))
+        run = np.concatenate(runs)
+        return {
+            "key": _signed(np.concatenate(keys)), "n": np.concatenate(counts), "lang": pa.concat_arrays(names), "word": pa.concat_arrays(texts),
+        } | {f"w{k + 1}": _signed(np.ascontiguousarray(run[:, k])) for k in range(MAX_WORDS)}
+
+    run = [f"w{k + 1}" for k in range(MAX_WORDS)]
+    found = _count(docs, every, "key long, n long, lang string, word string, " + ", ".join(f"{w} long" for w in run))
+    found = found.groupBy(*run, "lang", "word").agg(F.sum("n").alias("n")).filter((F.col("n") >= min_count) | (F.col("w1") == 0))
+    found = cut_lineage(found.select(F.filter(F.array(*run), lambda w: w != 0).alias("words"), "lang", "word", "n"))
+    size = F.size("words")
+    words = found.filter(size == 1).select(F.get("words", F.lit(0)).alias("key"), "lang", "word", "n")
+    return found.filter(size > 1).select("words", "n"), words, found.filter(size == 0).select("lang", F.col("n").alias("total"))
 
 
 def _beside(phrases: DataFrame, words: DataFrame, key: Column, name: str) -> DataFrame:
@@ -235,10 +233,8 @@ def find_collocations(docs: DataFrame, text: str = "text", lang: str = "lang", m
     ordered by count, then by phrase.
     """
     docs = docs.select(F.col(text).alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"))
-    words = count_words(docs, min_count)
-    totals = words.filter(F.col("word").isNull()).select("lang", F.col("n").alias("total"))
-    words = words.filter(F.col("word").isNotNull())
-    scored = score_phrases(count_runs(docs, words, min_count), words)
+    phrases, words, totals = count_phrases(docs, min_count)
+    scored = score_phrases(phrases, words)
     for k in range(MAX_WORDS):
         named = words.select(F.col("key").alias(f"k{k}"), F.col("word").alias(f"t{k}"), *(["lang"] if k == 0 else []))
         scored = scored.withColumn(f"k{k}", F.get("words", F.lit(k))).join(named, f"k{k}", "left")
