@@ -12,6 +12,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -144,19 +145,28 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: tu
     return docs.mapInArrow(predict, schema)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """The documents whose language the model can tell, with all their columns.
+def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang") -> DataFrame:
+    """The documents whose language the model can tell, with all their columns; a NULL ``lang`` becomes the language found.
 
-    A model that was fitted on no labelled text can tell none; all documents with a letter stay then.
+    NULL texts and those without a letter go; repeated rows stay; texts are read whole. A model that was
+    fitted on no labelled text can tell no language; all documents with a letter stay then, as they are.
     """
     shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text)
-
-    def known(texts: pa.Array) -> np.ndarray:
-        return have_letters(texts) if shared.value.families is None else shared.value.predict(texts)[0] != UNKNOWN
+    label = docs.columns.index(lang) if lang in docs.columns else None
 
     def keep(batches):
         for batch in batches:
-            found = [known(texts) for _, texts in text_slices(batch.column(at))]
-            yield batch.filter(pa.array(np.concatenate([np.zeros(0, bool), *found])))
+            found = [np.zeros(0, object)]
+            for _, texts in text_slices(batch.column(at)):
+                if shared.value.families is None:
+                    found.append(np.where(have_letters(texts), None, UNKNOWN))
+                else:
+                    found.append(shared.value.predict(texts)[0])
+            languages = np.concatenate(found)
+            if label is not None:
+                kind = batch.schema.field(label)
+                filled = pc.coalesce(batch.column(label), pa.array(languages, pa.string()).cast(kind.type))
+                batch = batch.set_column(label, kind, filled)
+            yield batch.filter(pa.array(languages != UNKNOWN))
 
     return docs.mapInArrow(keep, docs.schema)

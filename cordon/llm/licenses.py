@@ -9,6 +9,7 @@ passage really holds then decides. Nothing is shuffled; the templates are a fixe
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,9 +35,16 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
@@ -122,7 +130,7 @@ class TemplateIndex:
         shingles = shingle_hashes(words, SHINGLE)
         raw, row_bytes = text_bytes(texts)
         chars = None
-        passages: dict[tuple[int, int], list[list]] = {}
+        passages: dict[int, list[tuple]] = {}
         for template, at in self.candidates(shingles).tolist():
             own = self.shingles[template]
             slack = len(own) // 4
@@ -130,21 +138,27 @@ class TemplateIndex:
             low = max(at - slack, int(rows[row]))
             high = min(at + len(own) + slack, int(rows[row + 1]) - SHINGLE + 1)
             inside = np.flatnonzero(np.isin(shingles[low:high], own)) + low
-            share = len(np.unique(shingles[inside])) / len(np.unique(own))
+            held = len(np.unique(shingles[inside]))
+            share = held / len(np.unique(own))
             if share >= containment:
-                spans = passages.setdefault((row, template), [])
-                span = [int(inside[0]), int(inside[-1]) + SHINGLE, share]
-                if spans and span[0] < spans[-1][1]:
-                    spans[-1] = max(spans[-1], span, key=lambda s: s[2])
-                else:
-                    spans.append(span)
-        for (row, template), spans in sorted(passages.items()):
+                passages.setdefault(row, []).append((-held, -share, int(inside[0]), template, int(inside[-1]) + SHINGLE))
+        for row, found in sorted(passages.items()):
             chars = char_offsets(raw) if chars is None else chars
             base = chars[row_bytes[row]]
-            for first, last, share in spans:
+            for first, last, template, share in _fullest(found):
                 yield row, self.names[template], int(chars[starts[first]] - base), int(chars[ends[last - 1]] - base), share
 
 
+def _fullest(found: list[tuple]) -> list[tuple[int, int, int, float]]:
+    """Of passages that overlap, the one that holds most of its template; in the order of the text."""
+    kept: list[tuple[int, int, int, float]] = []
+    for _, share, first, template, last in sorted(found):
+        at = bisect_left(kept, (first,))
+        if (at == 0 or kept[at - 1][1] <= first) and (at == len(kept) or kept[at][0] >= last):
+            kept.insert(at, (first, last, template, -share))
+    return kept
+
+
 def find_licenses(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -155,7 +169,8 @@ def find_licenses(
     """One row for each passage that holds a license template: doc_id, license, start, end, containment.
 
     Positions are code points, the end exclusive; letter case and punctuation don't count.
-    Overlapping finds of one template give the fullest, of equals the first. NULL, empty and
+    Licenses share wording, so of overlapping passages only the one that holds most of its template
+    counts; of equals the first. NULL, empty and
     short texts hold nothing; repeated documents give repeated rows; other columns are not read.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 
 Span = tuple[int, str, int]  # start, kind, end: code points, the end exclusive
 
@@ -22,5 +23,19 @@ def digest(spans: list[Span]) -> str:
     return hashlib.sha256(written(spans).encode()).hexdigest()
 
 
-def overlaps(start: int, end: int, spans: list[Span]) -> bool:
-    return any(start < last and first < end for first, _, last in spans)
+class Covered:
+    """The places of a text that given spans cover."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts, self.ends = [], []
+        for start, _, end in sorted(spans):
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(end, self.ends[-1])
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def touches(self, start: int, end: int) -> bool:
+        """Whether a covered place lies between ``start`` and ``end``."""
+        before = bisect_left(self.starts, end) - 1
+        return before >= 0 and self.ends[before] > start
