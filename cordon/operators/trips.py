@@ -8,6 +8,8 @@ Parquet scan as pushed filters.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +32,8 @@ def company_of(license_col: Column, mapping: dict[str, str] | None = None) -> Co
     return out.otherwise(F.lit("Other"))
 
 
-def normalize_for_hire(raw: DataFrame) -> DataFrame:
-    """Map raw for-hire rows onto the trip layout.
+def normalize_for_hire(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Map raw for-hire rows onto the trip layout, and keep the raw columns named in ``also``.
 
     Rider cost is what the rider pays the company: base fare, tolls, booking fee,
     sales tax, congestion surcharge, airport fee (NULL as 0) and the toll (NULL as 0);
@@ -63,6 +65,7 @@ def normalize_for_hire(raw: DataFrame) -> DataFrame:
         F.col("tips"),
         fee.alias("cbd_fee"),
         F.when((pickup >= F.col("request_datetime")) & (wait < 3600), wait).alias("wait_seconds"),
+        *also,
     )
 
 
@@ -136,9 +139,9 @@ def clean_trips(trips: DataFrame, limits: TripLimits = DEFAULT_LIMITS) -> DataFr
     return trips.filter(validity(limits))
 
 
-def clean_for_hire(raw: DataFrame, limits: TripLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Valid for-hire trips in the trip layout."""
-    return clean_trips(normalize_for_hire(raw), limits)
+def clean_for_hire(raw: DataFrame, limits: TripLimits = DEFAULT_LIMITS, also: Sequence[str] = ()) -> DataFrame:
+    """Valid for-hire trips in the trip layout, with the raw columns named in ``also``."""
+    return clean_trips(normalize_for_hire(raw, also), limits)
 
 
 def clean_taxi(raw: DataFrame, limits: TripLimits = DEFAULT_LIMITS) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cordon.config import DEFAULT_ZONES, TREATED_GROUPS, ZONE_WINDOWS, BeforeAfter, ZoneSets
-from cordon.functions.dates import month_key
+from cordon.functions.dates import month_key, whole_seconds_between
 from cordon.operators.kpis import label_periods, pair_periods, pct_change, summary_between
 from cordon.operators.trips import clean_for_hire, clean_taxi, trip_group
 from cordon.plans.context import Study
@@ -66,6 +66,41 @@ GROUP BY ALL
 """
 
 
+def driver_arrival_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pickup wait in two parts, per month, company and trip group: until the driver arrives, then until the rider boards.
+
+    The means, in minutes, are over the trips whose recorded arrival lies between request and
+    pickup (``arrivals``); many companies don't record it, so ``waits`` counts all trips with a wait.
+    """
+    s = Study(spark, data_dir)
+    trips = clean_for_hire(s.raw_for_hire(), s.limits, also=["request_datetime", "on_scene_datetime"]).filter(F.col("wait_seconds").isNotNull())
+    arrival, boarding = whole_seconds_between("request_datetime", "on_scene_datetime"), whole_seconds_between("on_scene_datetime", "pickup_datetime")
+    recorded = (arrival >= 0) & (boarding >= 0)
+    return trips.groupBy(
+        month_key("trip_date").alias("month"), "company", trip_group(F.col("pu_zone"), F.col("do_zone"), s.zones).alias("trip_group"),
+    ).agg(
+        F.count("*").alias("waits"), F.count_if(recorded).alias("arrivals"),
+        (F.avg(F.when(recorded, arrival)) / 60).alias("arrival_min"), (F.avg(F.when(recorded, boarding)) / 60).alias("boarding_min"),
+    )
+
+
+DRIVER_ARRIVAL_WAIT_SQL = f"""
+WITH t AS (
+  SELECT *, date_trunc('second', request_datetime) AS r, date_trunc('second', on_scene_datetime) AS s, date_trunc('second', pickup_datetime) AS p
+  FROM fhvhv_trips
+), v AS (
+  SELECT *, COALESCE(s BETWEEN r AND p, FALSE) AS recorded
+  FROM ({VALID_FOR_HIRE_TRIPS_SQL.replace("SELECT file_month,", "SELECT r, s, p, file_month,", 1).replace("FROM fhvhv_trips", "FROM t")})
+  WHERE wait_seconds IS NOT NULL
+)
+SELECT strftime(trip_date, '%Y-%m') AS month, company, {TRIP_GROUP_SQL} AS trip_group, COUNT(*) AS waits,
+       COUNT(*) FILTER (WHERE recorded) AS arrivals,
+       AVG(date_diff('second', r, s)) FILTER (WHERE recorded) / 60 AS arrival_min,
+       AVG(date_diff('second', s, p)) FILTER (WHERE recorded) / 60 AS boarding_min
+FROM v GROUP BY ALL
+"""
+
+
 def company_share_shift_of(summary: DataFrame) -> DataFrame:
     """Each company's monthly share of a trip group's trips, and its change in points over twelve months.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cordon.plans import causal, clusters, explore, ingest, reports, riders, trends
+from cordon.plans import causal, clusters, evidence, explore, ingest, reports, riders, trends
 from tests.oracle import assert_same, run_sql
 
 CASES = [
@@ -24,6 +24,9 @@ CASES = [
     ("company_share_shift", riders.company_share_shift, riders.COMPANY_SHARE_SHIFT_SQL),
     ("toll_burden_per_trip", riders.toll_burden_per_trip, riders.TOLL_BURDEN_PER_TRIP_SQL),
     ("spillover_by_distance", riders.spillover_by_distance, riders.SPILLOVER_BY_DISTANCE_SQL),
+    ("driver_arrival_wait", riders.driver_arrival_wait, riders.DRIVER_ARRIVAL_WAIT_SQL),
+    ("same_route_changes", evidence.same_route_changes, evidence.SAME_ROUTE_CHANGES_SQL),
+    ("toll_start_placebos", evidence.toll_start_placebos, evidence.TOLL_START_PLACEBOS_SQL),
     ("did_daily_panel", causal.did_daily_panel, causal.DID_DAILY_PANEL_SQL),
 ]
 

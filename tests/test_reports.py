@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cordon.operators.series import rolling_mean
-from cordon.plans import explore, ingest, reports, riders, trends
+from cordon.plans import evidence, explore, ingest, reports, riders, trends
 from tests.oracle import assert_same, run_sql
 
 CASES = [
@@ -26,6 +26,9 @@ CASES = [
     ("company_share_shift", riders.company_share_shift, riders.COMPANY_SHARE_SHIFT_SQL, ["month", "company", "trip_group"]),
     ("toll_burden_per_trip", riders.toll_burden_per_trip, riders.TOLL_BURDEN_PER_TRIP_SQL, ["company", "trip_group"]),
     ("spillover_by_distance", riders.spillover_by_distance, riders.SPILLOVER_BY_DISTANCE_SQL, ["LocationID"]),
+    ("driver_arrival_wait", riders.driver_arrival_wait, riders.DRIVER_ARRIVAL_WAIT_SQL, ["month", "company", "trip_group"]),
+    ("same_route_changes", evidence.same_route_changes, evidence.SAME_ROUTE_CHANGES_SQL, ["trip_group"]),
+    ("toll_start_placebos", evidence.toll_start_placebos, evidence.TOLL_START_PLACEBOS_SQL, ["start", "trip_group"]),
     ("infer_zone_roles", explore.infer_zone_roles, explore.INFER_ZONE_ROLES_SQL, ["zone_id"]),
     ("parallel_trends", trends.parallel_trends, trends.PARALLEL_TRENDS_SQL, ["week", "trip_group"]),
     ("control_comparison", trends.control_comparison, trends.CONTROL_COMPARISON_SQL, ["week", "control"]),
