@@ -7,8 +7,8 @@ enough leaves; all vectors of those leaves are then ranked by their exact inner
 
 Vectors get one more coordinate that makes all of them equally long, so that the largest
 inner product is also the nearest direction. Equal vectors are indexed once with their
-smallest ids, as only those can be among a query's nearest. A leaf that holds too many
-vectors is dealt out to several tasks.
+smallest ids, as only those can be among a query's nearest. A leaf with many vectors or queries
+is dealt out in blocks of both, so that no task grows with the data.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ TREES = 8
 # Trees are 5 to 11 splits deep, as deep as leaves of about BLOCK vectors need.
 DEPTHS = (5, 11)
 BLOCK = 4096
+QUERIES = 4096
 # Half the vectors are looked at for a recall over 0.9 where directions are all but random;
 # a few hundredths are enough for vectors of fewer intrinsic dimensions.
 SHARE = 0.15
@@ -180,39 +181,52 @@ def nearest(
 
     indexed = distinct.mapInArrow(place, "embedding array<double>, ids array<long>, leaves array<long>")
     indexed = indexed.select("embedding", "ids", F.explode("leaves").alias("leaf"))
-    # There are at most trees * 2**depth leaves, whatever the number of vectors.
+    # There are at most trees * 2**depth leaves, whatever the number of vectors and queries.
+    sizes_of = {r["leaf"]: r for r in indexed.groupBy("leaf").agg(F.count("*").alias("vectors"), F.sum(F.size("ids")).alias("ids")).collect()}
     held = np.zeros(trees * 2**depth, np.int64)
-    blocks = {}
-    for leaf in indexed.groupBy("leaf").agg(F.count("*").alias("vectors"), F.sum(F.size("ids")).alias("ids")).collect():
-        held[leaf["leaf"]] = leaf["ids"]
-        if leaf["vectors"] > BLOCK:
-            blocks[leaf["leaf"]] = -(-leaf["vectors"] // BLOCK)
-    parts = F.lit(1)
-    if blocks:
-        parts = F.coalesce(F.create_map(*(F.lit(x) for pair in blocks.items() for x in pair))[F.col("leaf")], F.lit(1))
-    indexed = indexed.withColumn("part", F.pmod(F.hash("embedding"), parts).cast("int"))
-    routed = (
+    for leaf, r in sizes_of.items():
+        held[leaf] = r["ids"]
+    routed = cut_lineage(
         asked.filter(length == sizes["length"])
         .select(F.col("vec_id").alias("query_id"), "embedding")
         .mapInArrow(route, "query_id long, embedding array<double>, leaves array<long>")
-        .select("query_id", "embedding", F.explode("leaves").alias("leaf"))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), parts.cast("int") - 1)))
+    ).select("query_id", "embedding", F.explode("leaves").alias("leaf"))
+    dealt = [
+        (r["leaf"], math.ceil(sizes_of[r["leaf"]]["vectors"] / BLOCK), math.ceil(r["count"] / QUERIES))
+        for r in routed.groupBy("leaf").count().collect()
+        if r["leaf"] in sizes_of
+    ]
+    blocks = F.broadcast(spark.createDataFrame(dealt, "leaf long, parts int, asks int"))
+    # Each block of a leaf's vectors meets each block of its queries in a group of its own.
+    group = ["leaf", "part", "ask"]
+    indexed = (
+        indexed.join(blocks, "leaf")
+        .withColumn("part", F.pmod(F.hash("embedding"), "parts"))
+        .withColumn("ask", F.explode(F.sequence(F.lit(0), F.col("asks") - 1)))
+        .select(*group, "embedding", "ids")
+    )
+    routed = (
+        routed.join(blocks, "leaf")
+        .withColumn("ask", F.pmod(F.hash("query_id"), "asks"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select(*group, "query_id", "embedding")
     )
 
     def rank(candidates: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if candidates.empty or queries.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         ids = candidates["ids"].to_numpy()
-        scores = _matrix(queries["embedding"]) @ _matrix(candidates["embedding"]).T
-        keep, out = min(k + 1, len(ids)), []
-        for query, row in zip(queries["query_id"], scores, strict=True):
-            least = np.partition(row, -keep)[-keep]
-            at = np.flatnonzero(row >= least)
-            best = sorted((-row[i], v) for i in at for v in ids[i] if v != query)[:k]
-            out += [(query, v, -s) for s, v in best]
+        vectors, keep, out = _matrix(candidates["embedding"]).T, min(k + 1, len(ids)), []
+        for first in range(0, len(queries), 512):
+            some = queries.iloc[first : first + 512]
+            for query, row in zip(some["query_id"], _matrix(some["embedding"]) @ vectors, strict=True):
+                least = np.partition(row, -keep)[-keep]
+                at = np.flatnonzero(row >= least)
+                best = sorted((-row[i], v) for i in at for v in ids[i] if v != query)[:k]
+                out += [(query, v, -s) for s, v in best]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
-    ranked = indexed.groupBy("leaf", "part").cogroup(routed.groupBy("leaf", "part")).applyInPandas(rank, result)
+    ranked = indexed.groupBy(*group).cogroup(routed.groupBy(*group)).applyInPandas(rank, result)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         ranked.groupBy("query_id", "vec_id")

@@ -7,6 +7,7 @@ import hashlib
 import numpy as np
 from pyspark.sql import functions as F
 
+from cordon.llm import neighbours
 from cordon.llm.chat import PART, chat_report, format_chats, read_chats, text_part
 from cordon.llm.neighbours import nearest
 
@@ -56,3 +57,16 @@ def test_nearest_vectors(spark):
     assert nearest(vectors.limit(0), vectors).count() == 0
     few = nearest(vectors.filter("vec_id < 4"), vectors.filter("vec_id = 0"))
     assert few.count() == 3
+
+
+def test_leaves_dealt_in_small_blocks_lose_nothing(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 32)
+    monkeypatch.setattr(neighbours, "QUERIES", 8)
+    x = np.random.default_rng(2).normal(size=(900, 6)) + 2  # most in the same few directions
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = nearest(vectors, vectors.filter(F.col("vec_id") % 5 == 0), k=7, share=1.0).toPandas().sort_values(["query_id", "rank"])
+    scores = x @ x.T
+    np.fill_diagonal(scores, -np.inf)
+    assert len(got) == 180 * 7
+    for query, found in got.groupby("query_id"):
+        assert found["vec_id"].tolist() == np.argsort(-scores[query], kind="stable")[:7].tolist()
