@@ -96,6 +96,17 @@ def test_stopped_build_keeps_its_finished_months(spark, sf0001, files, monkeypat
     assert study.build() == []
 
 
+def test_broken_file_leaves_the_other_months_in_one_job(spark, files, monkeypatch):
+    files.deliver(MONTHS)
+    with open(files.path("yellow", MONTHS[2]), "r+b") as f:  # cut off on purpose
+        f.truncate(os.path.getsize(f.name) // 2)
+    written, write = [], monthly_build.MonthlyBuild._write
+    monkeypatch.setattr(monthly_build.MonthlyBuild, "_write", lambda self, units, contents: written.append(len(units)) or write(self, units, contents))
+    outcomes = _actions(Study(spark, files.folder).build_months(wait_seconds=0))
+    assert [unit for unit, action in outcomes.items() if action == "failed"] == [("yellow", MONTHS[2])]
+    assert written == [8, 7]
+
+
 def test_broken_file_costs_only_its_month(spark, sf0001, files):
     files.deliver(MONTHS)
     broken = files.path("fhvhv", MONTHS[1])
