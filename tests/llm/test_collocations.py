@@ -6,6 +6,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from cordon.llm import collocations
 
 
@@ -78,3 +81,9 @@ def test_large_counts_stay_exact(spark):
 
 def test_no_texts(spark):
     assert collocations.find_collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_counts_travel_in_a_row_for_each_part():
+    rows = pa.table({"low": [5, 7, 7, 1, 2], "n": [1, 2, 3, 4, 5]})
+    blocks = _blocks(rows, np.array([0, 0, 3, 3, 9]))
+    assert blocks.to_pydict() == {"part": [0, 3, 9], "low": [[5, 7], [7, 1], [2]], "n": [[1, 2], [3, 4], [5]]}
