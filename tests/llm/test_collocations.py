@@ -85,5 +85,5 @@ def test_no_texts(spark):
 
 def test_counts_travel_in_a_row_for_each_part():
     rows = pa.table({"low": [5, 7, 7, 1, 2], "n": [1, 2, 3, 4, 5]})
-    blocks = _blocks(rows, np.array([0, 0, 3, 3, 9]))
+    blocks = collocations._blocks(rows, np.array([0, 0, 3, 3, 9]))
     assert blocks.to_pydict() == {"part": [0, 3, 9], "low": [[5, 7], [7, 1], [2]], "n": [[1, 2], [3, 4], [5]]}
