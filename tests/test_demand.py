@@ -99,3 +99,9 @@ def test_demand_model_and_attributions_on_rows(spark, sf001, monkeypatch):
     hours = explained[explained.feature == "hour_of_day"]
     assert curve["rows"].sum() == len(hours)
     assert (curve["rows"] * curve.mean_shap).sum() == pytest.approx(hours["shap"].sum())
+
+
+def test_the_sample_is_drawn_from_stored_features(spark, sf001, labelled):
+    """Drawing and splitting read the features several times; the summary is read for them once."""
+    study = demand.DemandStudy(Study(spark, sf001), labelled=labelled)
+    assert "Aggregate" not in study.features._jdf.queryExecution().optimizedPlan().toString()
