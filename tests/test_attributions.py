@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import os
+import sys
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 
 from cordon.operators.attributions import read_trees, tree_shap
+from cordon.operators.boosting import Tree
 
 
 def _cond_expectation(tree, x, subset):
@@ -68,3 +70,31 @@ def test_local_accuracy(fitted):
     base = sum(t.expected() for t in trees)
     assert phi.sum(axis=1) + base == pytest.approx(preds, abs=1e-9)
     assert sum(t.predict(x) for t in trees) == pytest.approx(preds, abs=1e-9)
+
+
+def test_each_leaf_is_worked_out_once():
+    """A full tree of depth 6 takes a few calls a node, not hundreds for each of its leaves."""
+    node = np.arange(127)
+    left = np.where(node < 63, 2 * node + 1, -1)
+    level = np.floor(np.log2(node + 1)).astype(int)
+    tree = Tree(left, np.where(node < 63, left + 1, -1), level, np.zeros(127), node / 10, 64.0 / 2 ** level, 1.0)
+    x = np.random.default_rng(2).normal(size=(20, 6))
+    calls = 0
+
+    def count(frame, event, arg):
+        nonlocal calls
+        calls += event in ("call", "c_call")
+
+    sys.setprofile(count)
+    try:
+        phi = tree_shap([tree], x)
+    finally:
+        sys.setprofile(None)
+    assert calls < 20 * len(node)
+    assert phi.sum(axis=1) + tree.expected() == pytest.approx(tree.predict(x), abs=1e-9)
+
+
+def test_missing_values_go_right():
+    tree = Tree(np.array([1, -1, -1]), np.array([2, -1, -1]), np.array([0, -1, -1]), np.zeros(3), np.array([0.0, 1.0, 5.0]),
+                np.array([4.0, 3.0, 1.0]), 1.0)
+    assert tree_shap([tree], np.array([[np.nan], [-1.0]])).ravel() == pytest.approx([3.0, -1.0])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from cordon.operators.clustering import _lloyd, silhouettes
+from cordon.operators.clustering import _lloyd, kmeans, silhouettes
 from cordon.plans import clusters
 from tests.oracle import assert_same, run_sql
 
@@ -108,3 +108,12 @@ def test_clustering_analysis_reports_every_zone_once(spark, sf001):
     assert first.trips_pct == pytest.approx(own.trips_pct.median())
     assert first.toll_zone == (own.area == "Toll zone").sum()
     assert clusters.zone_clustering_analysis(spark, sf001).count() == 0
+
+
+def test_kmeans_passes_over_few_partitions(spark):
+    """Its steps start a task for each partition, so many small ones are put together first."""
+    rows = [(i, *(float((i * (f + 3)) % 7) for f in range(len(clusters.FEATURES)))) for i in range(60)]
+    points = spark.createDataFrame(rows, ["LocationID", *clusters.FEATURES]).repartition(40)
+    labelled = kmeans(points, "LocationID", clusters.FEATURES, [3], restarts=2)
+    assert labelled.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert labelled.count() == 60
