@@ -5,7 +5,10 @@ from __future__ import annotations
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from cordon.sources.sinks import write_csv, write_geojson
+from cordon.sources.storage import keep_small
 from cordon.sources.tables import read_csv
 
 
@@ -33,3 +36,10 @@ def test_layer_is_one_feature_collection(spark, scratch_dir):
             {"type": "Feature", "geometry": json.loads(point), "properties": {"OBJECTID": 2, "zone": 'Flat "iron"'}},
         ],
     }
+
+
+def test_small_table_is_kept_in_one_partition(spark):
+    days = keep_small(spark.range(90).repartition(30).groupBy((F.col("id") % 30).alias("day")).count())
+    assert days.rdd.getNumPartitions() == 1
+    assert {tuple(r) for r in days.collect()} == {(day, 3) for day in range(30)}
+    days.unpersist()
