@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 
 import pytest
 
@@ -93,3 +94,19 @@ def test_busiest_zones_with_ties(labelled):
     assert top == {0: "Bayside, Astoria, Corona", 1: "Midtown"}
     ranked = top_k_per_group(labelled, "cluster", [labelled.trips_2024.desc(), labelled.LocationID], 2)
     assert sorted((r.cluster, r["rank"], r.LocationID) for r in ranked.collect()) == [(0, 1, 9), (0, 2, 7), (1, 1, 161)]
+
+
+def test_independent_results_are_made_at_the_same_time(spark, sf0001, monkeypatch):
+    names, second = [], threading.Event()
+
+    def saved(self, name, *_, **__):
+        names.append(name)
+        if len(names) > 1:
+            second.set()
+        assert second.wait(20), f"{name} was alone"
+
+    monkeypatch.setattr(dashboard.StudyRun, "_saved", saved)
+    with dashboard.StudyRun(spark, sf0001) as run:
+        run.before_after()
+    assert sorted(names) == ["control_comparison.csv", "did_kpis_uptown.csv", "did_robustness.csv", "did_trips.csv", "event_study.csv",
+                             "parallel_trends.csv", "year_over_year.csv"]
